@@ -12,12 +12,13 @@ carry table.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikesift.functions.columns import epoch_us, micros_between, widened
+from spikesift.functions.columns import EPOCH, epoch_us, micros_between, widened
 from spikesift.spec import TRAFFIC, SeriesSpec
 
 BUCKET = "_bucket"
@@ -26,13 +27,68 @@ CNT = "_cnt"
 PREV_TIME = "_prev_time"
 
 
+CARRY = "_carry"
+
+
 @dataclass
 class Lagged:
-    """Rows with their lags (partitioned by key and bucket) and the table of non-empty buckets."""
+    """Windowed rows of every (key, bucket) and the carry table that completes their lags.
+
+    ``carry`` holds one row per non-empty bucket: key columns, BUCKET and CARRY, an array with the
+    values 1..depth rows before the bucket's first row (as BIGINT) and, last, that previous row's
+    time in epoch microseconds. Keeping it one array means every consumer reads the same columns,
+    so Spark computes the carry table once even when the lagged rows feed several branches.
+    """
 
-    rows: DataFrame
-    buckets: DataFrame  # key columns + BUCKET, one row per non-empty bucket
+    windowed: DataFrame
+    carry: DataFrame
     spec: SeriesSpec
+    depth: int
+    names: list[str]
+    prev_time: bool
+    value_type: object
+    post: Callable[[DataFrame], DataFrame] | None = None
+
+    @property
+    def key(self) -> list[str]:
+        return list(self.spec.key)
+
+    @property
+    def rows(self) -> DataFrame:
+        """Every row with its lags (and PREV_TIME when asked for), partitioned by (key, bucket)."""
+        return self.resolve(self.carry, how="left")
+
+    def attach(self, per_key: DataFrame, how: str = "inner") -> DataFrame:
+        """The lagged rows with their series' columns from a one-row-per-key table.
+
+        The per-key table joins the carry table (one row per bucket), and the result joins the
+        windowed rows on (key, bucket), the partitioning they already have: only small tables
+        move, and a busy series is never gathered into one task.
+        """
+        return self.resolve(self.carry.join(per_key, on=self.key, how=how), how=how)
+
+    def resolve(self, carry: DataFrame, how: str) -> DataFrame:
+        j = self.windowed.join(carry, on=[*self.key, BUCKET], how=how)
+        rn = F.col(RN)
+        c = F.col(CARRY)
+        out = {}
+        for i, name in enumerate(self.names, start=1):
+            e = F.when(rn > i, F.col(f"_l{i}"))
+            for pos in range(1, i + 1):
+                e = e.when(rn == pos, c[i - pos].cast(self.value_type))
+            out[name] = e
+        if self.prev_time:
+            prev_us = c[self.depth]
+            carried = F.timestamp_add("MICROSECOND", prev_us, F.lit(EPOCH).cast("timestamp_ntz"))
+            out[PREV_TIME] = F.when(rn > 1, F.col("_lt")).otherwise(carried)
+        helper = [RN, CARRY, *[f"_l{i}" for i in range(1, self.depth + 1)]] + (["_lt"] if self.prev_time else [])
+        rows = j.withColumns(out).drop(*helper)
+        return self.post(rows) if self.post else rows
+
+    def then(self, post: Callable[[DataFrame], DataFrame]) -> "Lagged":
+        """The same lags with ``post`` applied to the resolved rows (after any attach)."""
+        prior = self.post
+        return replace(self, post=(lambda r: post(prior(r))) if prior else post)
 
 
 def with_bucket(df: DataFrame, spec: SeriesSpec) -> DataFrame:
@@ -65,17 +121,23 @@ def lag_series(
     dedupe_by: tuple[str, ...] | None = None,
     drop_null_values: bool = False,
 ) -> Lagged:
-    """Adds the values 1..depth rows back in each series (NULL where there is no such row).
+    """Lags 1..depth rows back in each series (NULL where there is no such row).
 
     names:            output names of the lags (default p1..p<depth>).
-    prev_time:        also add PREV_TIME, the previous row's time.
+    prev_time:        also give PREV_TIME, the previous row's time.
     drop_null_values: drop rows whose value is NULL first.
     dedupe_by:        keep one row per key and time, the greatest by these columns then value.
     """
     names = names or [f"p{i}" for i in range(1, depth + 1)]
     key = list(spec.key)
+    value_type = df.schema[spec.value].dataType
     src = df.where(F.col(spec.value).isNotNull()) if drop_null_values else df
-    b = _hash_by_bucket(with_bucket(src, spec), spec)
+    # Rows without a key or time belong to no series. Stating this once, at the base, also keeps
+    # every branch below identical, so Spark reuses the one shuffle of the readings.
+    placed = F.col(BUCKET).isNotNull()
+    for k in key:
+        placed = placed & F.col(k).isNotNull()
+    b = _hash_by_bucket(with_bucket(src, spec).where(placed), spec)
     if dedupe_by is not None:
         b = latest_per_time(b, spec, dedupe_by)
         order = [F.col(spec.time).asc()]
@@ -89,42 +151,19 @@ def lag_series(
     if prev_time:
         m = m.withColumn("_lt", F.lag(spec.time, 1).over(w))
 
-    # The last `depth` rows of each bucket, then, per bucket, the `depth` rows before its first one.
-    tails = m.where(F.col(RN) > F.col(CNT) - depth).select(*key, BUCKET, RN, CNT, spec.value, spec.time)
+    # The last `depth` rows of each bucket; then, for each bucket, the `depth` rows before its first.
+    tails = m.where(F.col(RN) > F.col(CNT) - depth).select(
+        *key, BUCKET, RN, CNT, widened(spec.value).alias("_v"), epoch_us(spec.time).alias("_t")
+    )
     wt = Window.partitionBy(*key).orderBy(BUCKET, RN)
-    carry_cols = {f"_c{i}": F.lag(spec.value, i).over(wt) for i in range(1, depth + 1)}
-    carry_cols["_ct"] = F.lag(spec.time, 1).over(wt)
+    packed = F.array(*[F.lag("_v", i).over(wt) for i in range(1, depth + 1)], F.lag("_t", 1).over(wt))
     carry = (
-        tails.withColumns(carry_cols)
+        tails.withColumn(CARRY, packed)
         .where(F.col(RN) == F.greatest(F.lit(1), F.col(CNT) - depth + 1))
-        .select(*key, BUCKET, *carry_cols)
+        .select(*key, BUCKET, CARRY)
     )
-
-    j = m.join(carry, on=[*key, BUCKET], how="left")
-    rn = F.col(RN)
-    out = {}
-    for i, name in enumerate(names, start=1):
-        e = F.when(rn > i, F.col(f"_l{i}"))
-        for pos in range(1, i + 1):
-            e = e.when(rn == pos, F.col(f"_c{i - pos + 1}"))
-        out[name] = e
-    if prev_time:
-        out[PREV_TIME] = F.when(rn > 1, F.col("_lt")).otherwise(F.col("_ct"))
-    helper = [RN, CNT, *lags, "_ct", *[f"_c{i}" for i in range(1, depth + 1)]] + (["_lt"] if prev_time else [])
-    rows = j.withColumns(out).drop(*helper)
-    return Lagged(rows=rows, buckets=carry.select(*key, BUCKET), spec=spec)
-
-
-def attach_per_key(lagged: Lagged, per_key: DataFrame, how: str = "inner") -> DataFrame:
-    """Gives every lagged row its series' values from a one-row-per-key table.
-
-    The per-key table is first spread over the series' buckets, then joined on (key, bucket), the
-    partitioning the lagged rows already have, so only the small bucket table is shuffled and a
-    busy series is never gathered into one task.
-    """
-    key = list(lagged.spec.key)
-    spread = lagged.buckets.join(per_key, on=key, how=how)
-    return lagged.rows.join(spread, on=[*key, BUCKET], how=how)
+    windowed = m.drop(CNT)
+    return Lagged(windowed, carry, spec, depth, names, prev_time, value_type)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -157,16 +196,16 @@ def elapsed(readings: DataFrame, spec: SeriesSpec = TRAFFIC) -> DataFrame:
     return lg.rows.select(*spec.key, spec.time, micros_between(PREV_TIME, spec.time).alias("elapsed_us"))
 
 
-def history_lagged(readings: DataFrame, spec: SeriesSpec = TRAFFIC) -> Lagged:
-    """The analysis window as a Lagged: count, p1..p3, d = |count - p1| and elapsed_us."""
-    lg = lag_series(readings, spec, depth=3, prev_time=True)
-    rows = lg.rows.withColumns(
-        {
-            "d": F.abs(widened(spec.value) - widened("p1")),
-            "elapsed_us": micros_between(PREV_TIME, spec.time),
-        }
+def with_change(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """Adds d = |value - p1| (BIGINT) and elapsed_us, the microseconds since the previous row."""
+    return rows.withColumns(
+        {"d": F.abs(widened(spec.value) - widened("p1")), "elapsed_us": micros_between(PREV_TIME, spec.time)}
     ).drop(PREV_TIME)
-    return Lagged(rows=rows, buckets=lg.buckets, spec=spec)
+
+
+def history_lagged(readings: DataFrame, spec: SeriesSpec = TRAFFIC, depth: int = 3) -> Lagged:
+    """The analysis window: p1..p<depth>, d = |value - p1| and elapsed_us on every resolved row."""
+    return lag_series(readings, spec, depth=depth, prev_time=True).then(lambda r: with_change(r, spec))
 
 
 def history_window(readings: DataFrame, spec: SeriesSpec = TRAFFIC) -> DataFrame:
@@ -185,15 +224,18 @@ def key_text(df: DataFrame, spec: SeriesSpec) -> DataFrame:
 
 
 def point_changes(readings: DataFrame, spec: SeriesSpec = TRAFFIC) -> Lagged:
-    """Signed changes of the point form: count minus the previous point's count, first point excluded.
+    """The point form, lagged: rows with a NULL value dropped, then one point per key and time.
 
-    Rows with a NULL value are dropped, then one point per key and time is kept, the greatest by the
-    spec's tie-break columns, then the larger value. ``rows`` holds every point with ``diff``
-    (NULL on the first point of a series).
+    The point kept is the greatest by the spec's tie-break columns, then the larger value. Resolved
+    rows carry diff, the signed change (NULL on the first point of a series).
     """
     lg = lag_series(readings, spec, depth=1, dedupe_by=spec.tiebreak, drop_null_values=True)
-    rows = lg.rows.withColumn("diff", widened(spec.value) - widened("p1"))
-    return Lagged(rows=rows, buckets=lg.buckets, spec=spec)
+    return lg.then(lambda r: with_signed(r, spec))
+
+
+def with_signed(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """Adds diff = value - p1 as BIGINT."""
+    return rows.withColumn("diff", widened(spec.value) - widened("p1"))
 
 
 def point_diffs(readings: DataFrame, spec: SeriesSpec = TRAFFIC) -> DataFrame:

@@ -181,8 +181,9 @@ def non_negative_diff_fences(readings: DataFrame, k: float = 1.5, spec: SeriesSp
 
 def rare_values(freq: DataFrame, key: list[str], value: str, max_frequency: int) -> DataFrame:
     """Values seen at most ``max_frequency`` times; a series with no such value keeps all of its values."""
-    w = Window.partitionBy(*key)
-    return freq.where((F.col("n") <= max_frequency) | (F.min("n").over(w) > max_frequency))
+    least = F.min("n").over(Window.partitionBy(*key))
+    out = freq.withColumn("_least", least)
+    return out.where((F.col("n") <= max_frequency) | (F.col("_least") > max_frequency)).drop("_least")
 
 
 def rare_signed_values(readings: DataFrame, max_frequency: int = 1000, spec: SeriesSpec = TRAFFIC) -> DataFrame:

@@ -14,16 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikesift.functions.columns import float32, trend_r2, widened
-from spikesift.operators.series import (
-    BUCKET,
-    PREV_TIME,
-    Lagged,
-    attach_per_key,
-    history_lagged,
-    key_text,
-    lag_series,
-    point_changes,
-)
+from spikesift.operators.series import BUCKET, Lagged, history_lagged, key_text, lag_series, point_changes
 from spikesift.operators.stats import (
     approx_quartile_fences,
     histogram,
@@ -31,7 +22,6 @@ from spikesift.operators.stats import (
     rare_values,
     rounded_quartile_fences,
 )
-from spikesift.functions.columns import micros_between
 from spikesift.spec import EXTRACT, POINTS, TRAFFIC, SeriesSpec
 
 MINUTE_US = 60 * 1_000_000
@@ -63,14 +53,7 @@ def detect_rise_single(series: DataFrame, threshold: int = 5, spec: SeriesSpec =
 
 def abs_change_stats(readings: DataFrame, spec: SeriesSpec = TRAFFIC, k: float = 1.5, depth: int = 3):
     """The lagged rows with d, their frequency table and the per-series rounded-quartile fences."""
-    if depth == 3:
-        lg = history_lagged(readings, spec)
-    else:
-        base = lag_series(readings, spec, depth=depth, prev_time=True)
-        rows = base.rows.withColumns(
-            {"d": F.abs(widened(spec.value) - widened("p1")), "elapsed_us": micros_between(PREV_TIME, spec.time)}
-        ).drop(PREV_TIME)
-        lg = Lagged(rows=rows, buckets=base.buckets, spec=spec)
+    lg = history_lagged(readings, spec, depth)
     key = list(spec.key)
     freq = histogram(lg.rows, key, "d")
     fences = rounded_quartile_fences(freq, key, "d", k)
@@ -84,7 +67,7 @@ def detect_iqr(readings: DataFrame, k: float = 1.5, spec: SeriesSpec = TRAFFIC)
     d <= lower (an unusually small one). With Q1 = Q3 the fences coincide and every change is labelled.
     """
     lg, _, fences = abs_change_stats(readings, spec, k, depth=1)
-    rows = attach_per_key(lg, fences.select(*spec.key, "lower", "upper"))
+    rows = lg.attach(fences.select(*spec.key, "lower", "upper"))
     kind = F.when(F.col("d") > F.col("upper"), "POSITIVE").when(F.col("d") <= F.col("lower"), "NEGATIVE")
     out = rows.select(*spec.key, spec.time, F.col("d").alias("diff"), kind.alias("kind"))
     return out.where(F.col("kind").isNotNull())
@@ -93,7 +76,7 @@ def detect_iqr(readings: DataFrame, k: float = 1.5, spec: SeriesSpec = TRAFFIC)
 def upper_fence_exceedances(readings: DataFrame, k: float = 1.5, spec: SeriesSpec = TRAFFIC) -> DataFrame:
     """Rows whose absolute change is above their series' upper fence, with q1, q3 and upper."""
     lg, _, fences = abs_change_stats(readings, spec, k)
-    rows = attach_per_key(lg, fences.select(*spec.key, "q1", "q3", "upper")).where(F.col("d") > F.col("upper"))
+    rows = lg.attach(fences.select(*spec.key, "q1", "q3", "upper")).where(F.col("d") > F.col("upper"))
     return rows.select(*spec.key, spec.time, "d", "q1", "q3", "upper")
 
 
@@ -122,7 +105,7 @@ class CascadeStages:
 
 def cascade_stages(readings: DataFrame, spec: SeriesSpec = TRAFFIC, k: float = 1.5) -> CascadeStages:
     lg, freq, fences = abs_change_stats(readings, spec, k)
-    above = attach_per_key(lg, fences.select(*spec.key, "q1", "q3", "upper")).where(F.col("d") > F.col("upper"))
+    above = lg.attach(fences.select(*spec.key, "q1", "q3", "upper")).where(F.col("d") > F.col("upper"))
     return CascadeStages(lagged=lg, freq=freq, fences=fences, above=above, spec=spec)
 
 
@@ -184,7 +167,7 @@ def detect_cascade_approx(
     key = list(spec.key)
     lg = history_lagged(readings, spec)
     fences = approx_quartile_fences(lg.rows, key, "d", k, accuracy)
-    above = attach_per_key(lg, fences.select(*key, "q1", "q3", "upper")).where(F.col("d") > F.col("upper"))
+    above = lg.attach(fences.select(*key, "q1", "q3", "upper")).where(F.col("d") > F.col("upper"))
     cand_values = above.select(*key, "d").distinct()
     freq = histogram(lg.rows.join(cand_values, [*key, "d"], "left_semi"), key, "d")
     rare = above.join(freq.where(F.col("n") < max_frequency), [*key, "d"])
@@ -207,7 +190,7 @@ def signed_fence_rows(changes: Lagged, fences: DataFrame) -> DataFrame:
     """Points whose change lies strictly outside their series' nearest-rank fences."""
     key = list(changes.spec.key)
     f = fences.where(F.col("q1").isNotNull() & F.col("q3").isNotNull())
-    rows = attach_per_key(changes, f.select(*key, "lower_threshold", "upper_threshold"))
+    rows = changes.attach(f.select(*key, "lower_threshold", "upper_threshold"))
     outside = (F.col("diff") < F.col("lower_threshold")) | (F.col("diff") > F.col("upper_threshold"))
     return rows.where(F.col("diff").isNotNull() & outside)
 
