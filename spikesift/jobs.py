@@ -20,7 +20,8 @@ from spikesift.sources import points as pts
 from spikesift.sources import results
 from spikesift.sources.readings import scan_readings as _scan
 from spikesift.sources.tables import read_table, table_path
-from spikesift.spec import EXTRACT, POINTS, TRAFFIC
+from spikesift.spec import EXTRACT, TRAFFIC
+from spikesift.streaming import continuous
 
 
 def _traffic(spark: SparkSession, root: str) -> DataFrame:
@@ -344,3 +345,26 @@ def refresh_changed_detectors(spark, root):
 
 def merge_detected_anomalies(spark, root):
     return batch.merge_detected_anomalies(_traffic(spark, root), open_store(spark, root))
+
+
+# -- streams ---------------------------------------------------------------------------------------
+
+
+def stream_point_ingest(spark, root):
+    return continuous.stream_point_ingest(spark, root, fresh_dir(spark, "stream-points"))
+
+
+def stream_rise_detection(spark, root):
+    return continuous.stream_rise_detection(spark, root, fresh_dir(spark, "stream-rise"))
+
+
+def stream_gap_alerts(spark, root):
+    return continuous.stream_gap_alerts(spark, root, fresh_dir(spark, "stream-gaps"))
+
+
+def stream_cascade_detection(spark, root):
+    return continuous.stream_cascade_detection(spark, root, fresh_dir(spark, "stream-cascade"))
+
+
+def stream_signed_detection_upsert(spark, root):
+    return continuous.stream_signed_detection_upsert(spark, root, fresh_dir(spark, "stream-signed"))
