@@ -93,12 +93,12 @@ def trend_r2(p1, p2, p3) -> Column:
 
 
 def time_text(ts) -> Column:
-    """yyyy-MM-dd HH:mm:ss, followed by the fraction of a second only when it is not zero."""
+    """yyyy-MM-dd HH:mm:ss, followed by the six-digit fraction of a second only when it is not zero."""
     t = col_of(ts)
     frac = F.date_format(t, "SSSSSS")
     return F.concat(
         F.date_format(t, "yyyy-MM-dd HH:mm:ss"),
-        F.when(frac != "000000", F.concat(F.lit("."), F.regexp_replace(frac, "0+$", ""))).otherwise(F.lit("")),
+        F.when(frac != "000000", F.concat(F.lit("."), frac)).otherwise(F.lit("")),
     )
 
 

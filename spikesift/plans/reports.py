@@ -36,7 +36,8 @@ def cascade_alert_messages(findings: DataFrame) -> DataFrame:
     maybe = F.concat(
         F.lit("Potential anomaly at detector "), F.col("detector_id").cast("string"), F.lit(" at "),
         time_text("starttime"), F.lit(" after a gap of "), interval_words("gap_us"), F.lit(" ("),
-        text_or_empty("gap_us"), F.lit(" us): change of "), F.col("diff").cast("string"),
+        text_or_empty("gap_us"), F.lit(" us, "), text_or_empty(F.col("gap_us") / F.lit(1_000_000.0)),
+        F.lit(" s): change of "), F.col("diff").cast("string"),
         F.lit(" from the previous reading; history ("), history, F.lit(")"),
     )
     return findings.select(
