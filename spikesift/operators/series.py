@@ -8,6 +8,13 @@ table has one row per non-empty bucket and is built from the last ``depth`` rows
 so its size follows the number of buckets, never the rows of a series. The readings are shuffled
 once, by (key, bucket); the carry table joins back on the same keys, so that join moves only the
 carry table.
+
+Buckets have a fixed width in time, which bounds their rows only while a sensor's rate is bounded.
+A bucket holding more than ``spec.bucket_rows`` rows (a burst, a mis-keyed feed, one key carrying a
+large share of all data) is cut into equal time slices, enough that each holds about that many
+rows on average. The list of such buckets comes from one map-side-combined count per (key,
+bucket) over a sample of the rows; it has at most about rows / bucket_rows entries, and it is broadcast only when its counted size
+is under SPLITS_BROADCAST_ROWS, else joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -91,9 +98,63 @@ class Lagged:
         return replace(self, post=(lambda r: post(prior(r))) if prior else post)
 
 
+# A bucket may be cut into at most this many slices; BUCKET = coarse bucket * SPLIT_BASE + slice.
+SPLIT_BASE = 1 << 24
+# The list of split buckets is broadcast only up to this many entries (a few tens of MB).
+SPLITS_BROADCAST_ROWS = 500_000
+# Expected sampled rows of a bucket at the row limit, and the seed of that sample.
+SAMPLE_ROWS = 10_000
+SAMPLE_SEED = 7
+COARSE = "_coarse"
+PARTS = "_parts"
+
+
+def coarse_bucket(spec: SeriesSpec) -> Column:
+    return F.floor(epoch_us(spec.time) / F.lit(spec.bucket_us))
+
+
+def bucket_splits(df: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """(key, COARSE, PARTS): every fixed-width bucket with more than spec.bucket_rows rows, and the
+    number of equal time slices it is cut into. Expects COARSE on ``df``.
+
+    Rows are counted in a fixed-seed Bernoulli sample sized so that a bucket at the limit has about
+    SAMPLE_ROWS sampled rows (an error near 1%); with small limits every row counts. The estimate
+    only decides how buckets are cut, which never changes a result. The count is combined on the
+    map side, so only one partial count per (key, bucket) and task is shuffled."""
+    fraction = min(1.0, SAMPLE_ROWS / spec.bucket_rows)
+    rows = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=SAMPLE_SEED)
+    n = (F.count(F.lit(1)) / F.lit(fraction)).alias("_n")
+    heavy = rows.groupBy(*spec.key, COARSE).agg(n).where(F.col("_n") > F.lit(spec.bucket_rows))
+    parts = F.least(F.ceil(F.col("_n") / F.lit(spec.bucket_rows)), F.lit(SPLIT_BASE - 1)).cast("long")
+    return heavy.select(*spec.key, COARSE, parts.alias(PARTS))
+
+
 def with_bucket(df: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """Adds the time bucket of every row; the bucket grows with time, so it keeps the series order."""
-    return df.withColumn(BUCKET, F.floor(epoch_us(spec.time) / F.lit(spec.bucket_us)))
+    """Adds the bucket of every row. Buckets grow with time, so their order is the series order.
+
+    Rows of a fixed-width bucket holding more than spec.bucket_rows rows go to one of PARTS equal
+    time slices of it; all rows of one time share a slice. Deciding this counts sampled rows per
+    (key, bucket) once, a job over the key and time columns only.
+    """
+    coarse = df.withColumn(COARSE, coarse_bucket(spec))
+    plain = (F.col(COARSE) * F.lit(SPLIT_BASE)).cast("long")
+    if spec.bucket_rows is None:
+        return coarse.withColumn(BUCKET, plain).drop(COARSE)
+    splits = bucket_splits(coarse, spec)
+    n_splits = splits.count()
+    if n_splits == 0:
+        return coarse.withColumn(BUCKET, plain).drop(COARSE)
+    side = F.broadcast(splits) if n_splits <= SPLITS_BROADCAST_ROWS else splits
+    j = coarse.join(side, on=[*spec.key, COARSE], how="left")
+    # Slice width rounded up, so PARTS slices cover the bucket; offset and width are whole microseconds.
+    j = j.withColumns(
+        {
+            "_off": F.pmod(epoch_us(spec.time), F.lit(spec.bucket_us)),
+            "_sw": F.ceil(F.lit(spec.bucket_us) / F.col(PARTS)).cast("long"),
+        }
+    )
+    piece = F.coalesce(F.expr("_off div _sw"), F.lit(0))
+    return j.withColumn(BUCKET, plain + piece).drop(COARSE, PARTS, "_off", "_sw")
 
 
 def _hash_by_bucket(df: DataFrame, spec: SeriesSpec) -> DataFrame:
@@ -134,10 +195,10 @@ def lag_series(
     src = df.where(F.col(spec.value).isNotNull()) if drop_null_values else df
     # Rows without a key or time belong to no series. Stating this once, at the base, also keeps
     # every branch below identical, so Spark reuses the one shuffle of the readings.
-    placed = F.col(BUCKET).isNotNull()
+    placed = F.col(spec.time).isNotNull()
     for k in key:
         placed = placed & F.col(k).isNotNull()
-    b = _hash_by_bucket(with_bucket(src, spec).where(placed), spec)
+    b = _hash_by_bucket(with_bucket(src.where(placed), spec), spec)
     if dedupe_by is not None:
         b = latest_per_time(b, spec, dedupe_by)
         order = [F.col(spec.time).asc()]

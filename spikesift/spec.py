@@ -19,8 +19,10 @@ class SeriesSpec:
     value:     the measured value.
     tiebreak:  columns that order rows sharing a start time, before the value.
     bucket_us: width of the time buckets that split every series for windowed
-               work. A bucket bounds the rows one task sorts to the sensor's rate
-               times this width, however long or dense the whole history is.
+               work, however long the whole history is.
+    bucket_rows: the most rows a bucket should hold; a bucket with more is cut
+               into equal time slices, so a burst or a hot key never lands in
+               one task. None keeps fixed-width buckets only.
     """
 
     key: tuple[str, ...] = ("detector_id",)
@@ -28,6 +30,7 @@ class SeriesSpec:
     value: str = "count"
     tiebreak: tuple[str, ...] = ("loaded_at",)
     bucket_us: int = 6 * HOUR_US
+    bucket_rows: int | None = 2_000_000
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def order(self) -> list[Column]:

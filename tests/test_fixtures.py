@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spikesift.functions.columns import trend_fit
@@ -196,3 +197,46 @@ def test_unkeyed_lag_over_empty_buckets_equals_plain_lag(spark):
     df = spark.createDataFrame([(t, i) for i, t in enumerate(times)], "starttime timestamp_ntz, count smallint")
     got = series.previous_reading(df, EXTRACT.with_(bucket_us=600 * 1_000_000)).orderBy("starttime").collect()
     assert [r.prev_count for r in got] == [None, 0, 1, 2, 3, 4, 5]
+
+
+def plain_history(df):
+    """history_window by one window per detector: the direct form, fine for a few rows."""
+    w = Window.partitionBy("detector_id").orderBy("starttime", "loaded_at", F.col("count").asc_nulls_first())
+    lags = {f"p{i}": F.lag("count", i).over(w) for i in (1, 2, 3)}
+    out = df.where(F.col("starttime").isNotNull() & F.col("detector_id").isNotNull()).withColumns(lags)
+    out = out.withColumn("_pt", F.lag("starttime", 1).over(w))
+    return out.select(
+        "detector_id", "starttime", "count", "p1", "p2", "p3",
+        F.abs(F.col("count").cast("long") - F.col("p1").cast("long")).alias("d"),
+        F.timestamp_diff("MICROSECOND", F.col("_pt"), F.col("starttime")).alias("elapsed_us"),
+    )
+
+
+def test_hot_buckets_are_sliced_without_changing_lags(spark):
+    # A burst: 60 readings one second apart inside one six-hour bucket, a run of copies at one
+    # time, a NULL count, and a quiet second detector.
+    rows = [(1, T0 + dt.timedelta(seconds=s), (s * 7) % 11, LOADED) for s in range(60)]
+    rows += [(1, T0 + dt.timedelta(seconds=30), 4, LOADED)] * 5
+    rows += [(1, T0 + dt.timedelta(seconds=45), None, LOADED)]
+    rows += [(2, T0 + dt.timedelta(seconds=90 * i), i, LOADED) for i in range(8)]
+    df = readings(spark, rows)
+    sliced_spec = TRAFFIC.with_(bucket_rows=4)
+    assert series.bucket_splits(df.withColumn(series.COARSE, series.coarse_bucket(sliced_spec)), sliced_spec).count() == 2
+    sliced = series.history_window(df, sliced_spec).collect()
+    fixed = series.history_window(df, TRAFFIC.with_(bucket_rows=None)).collect()
+    plain = plain_history(df).collect()
+    assert sorted(map(repr, sliced)) == sorted(map(repr, fixed)) == sorted(map(repr, plain))
+    assert len(sliced) == len(rows)
+
+
+def test_sliced_buckets_keep_the_point_form_and_cascade(spark, sf001):
+    from spikesift.sources.tables import read_table
+
+    t = read_table(spark, sf001, "traffic")
+    small = TRAFFIC.with_(bucket_rows=50)
+    a = detect.detect_cascade(t, spec=small).collect()
+    b = detect.detect_cascade(t).collect()
+    assert sorted(map(repr, a)) == sorted(map(repr, b))
+    pa = series.point_changes(t, small).rows.drop(series.BUCKET).collect()
+    pb = series.point_changes(t, TRAFFIC).rows.drop(series.BUCKET).collect()
+    assert sorted(map(repr, pa)) == sorted(map(repr, pb))
