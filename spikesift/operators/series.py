@@ -193,12 +193,14 @@ def lag_series(
     key = list(spec.key)
     value_type = df.schema[spec.value].dataType
     src = df.where(F.col(spec.value).isNotNull()) if drop_null_values else df
-    # Rows without a key or time belong to no series. Stating this once, at the base, also keeps
-    # every branch below identical, so Spark reuses the one shuffle of the readings.
+    # Rows without a key or time belong to no series. Stating this at the base, for the bucket too,
+    # keeps every branch below identical: joins on (key, bucket) add no inferred filter to one
+    # branch only, so Spark reuses the one shuffle of the readings.
     placed = F.col(spec.time).isNotNull()
     for k in key:
         placed = placed & F.col(k).isNotNull()
-    b = _hash_by_bucket(with_bucket(src.where(placed), spec), spec)
+    bucketed = with_bucket(src.where(placed), spec).where(F.col(BUCKET).isNotNull())
+    b = _hash_by_bucket(bucketed, spec)
     if dedupe_by is not None:
         b = latest_per_time(b, spec, dedupe_by)
         order = [F.col(spec.time).asc()]

@@ -7,7 +7,7 @@ count, so a series holding a third of all rows still ends as one small group per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spikesift.functions.columns import half_even_int, micros_between
@@ -20,6 +20,14 @@ def histogram(df: DataFrame, key: list[str], value: str, n: str = "n") -> DataFr
     return df.where(F.col(value).isNotNull()).groupBy(*key, value).agg(F.count(F.lit(1)).alias(n))
 
 
+def series_histogram(df: DataFrame, key: list[str], value: str, n: str = "n", counted: Column | None = None) -> DataFrame:
+    """(key, value, n) where every series with a row appears: values not counted (NULL, or where
+    ``counted`` is false) weigh 0. Percentiles taken from it give each series a row, NULL when it
+    has no counted value, so no separate pass over the rows is needed for the list of series."""
+    c = F.col(value) if counted is None else F.when(counted, F.col(value))
+    return df.groupBy(*key, value).agg(F.count(c).alias(n))
+
+
 def interpolated_percentiles(hist: DataFrame, key: list[str], value: str, ps: list[float], n: str = "n") -> DataFrame:
     """Linearly interpolated percentiles at position (n-1)p of the sorted values, from a histogram.
 
@@ -75,9 +83,9 @@ def detector_catalog(readings: DataFrame, spec: SeriesSpec = TRAFFIC) -> DataFra
 def value_percentile(readings: DataFrame, ps=(0.25, 0.5, 0.75), spec: SeriesSpec = TRAFFIC) -> DataFrame:
     """(key, p, value INT): interpolated percentiles of the raw values, rounded half to even."""
     key = list(spec.key)
-    hist = histogram(readings, key, spec.value)
+    hist = series_histogram(readings, key, spec.value)
     pct = interpolated_percentiles(hist, key, spec.value, list(ps))
-    return _percentile_rows(detector_catalog(readings, spec), pct, key, ps)
+    return _percentile_rows(None, pct, key, ps)
 
 
 def abs_diff_percentile(readings: DataFrame, ps=(0.25, 0.75), spec: SeriesSpec = TRAFFIC) -> DataFrame:
@@ -88,8 +96,8 @@ def abs_diff_percentile(readings: DataFrame, ps=(0.25, 0.75), spec: SeriesSpec =
     return _percentile_rows(detector_catalog(readings, spec), pct, key, ps)
 
 
-def _percentile_rows(catalog: DataFrame, pct: DataFrame, key: list[str], ps) -> DataFrame:
-    rows = catalog.join(pct, key, "left")
+def _percentile_rows(catalog: DataFrame | None, pct: DataFrame, key: list[str], ps) -> DataFrame:
+    rows = pct if catalog is None else catalog.join(pct, key, "left")
     arr = F.array(*[F.struct(F.lit(float(p)).alias("p"), F.col("_pct")[i].alias("v")) for i, p in enumerate(ps)])
     out = rows.select(*key, F.explode(arr).alias("_e"))
     return out.select(*key, F.col("_e.p").alias("p"), half_even_int(F.col("_e.v")).alias("value"))
@@ -98,8 +106,7 @@ def _percentile_rows(catalog: DataFrame, pct: DataFrame, key: list[str], ps) ->
 def value_fences(readings: DataFrame, k: float = 1.5, spec: SeriesSpec = TRAFFIC) -> DataFrame:
     """(key, q1, q3, lower, upper) on the raw values; all NULL for a series without values."""
     key = list(spec.key)
-    f = rounded_quartile_fences(histogram(readings, key, spec.value), key, spec.value, k)
-    return detector_catalog(readings, spec).join(f, key, "left")
+    return rounded_quartile_fences(series_histogram(readings, key, spec.value), key, spec.value, k)
 
 
 def abs_diff_frequency(readings: DataFrame, spec: SeriesSpec = TRAFFIC) -> DataFrame:
@@ -147,9 +154,8 @@ def rank_percentile(readings: DataFrame, pcts=(25, 75), spec: SeriesSpec = TRAFF
     """(key text, pct, value): nearest-rank quartiles of the signed changes, NULL at rank 0."""
     key = list(spec.key)
     lg = point_changes(readings, spec)
-    cat = lg.rows.select(*key).distinct()
-    q = nearest_rank_from_histogram(histogram(lg.rows, key, "diff"), key, "diff", list(pcts))
-    rows = key_text(cat.join(q, key, "left"), spec)
+    q = nearest_rank_from_histogram(series_histogram(lg.rows, key, "diff"), key, "diff", list(pcts))
+    rows = key_text(q, spec)
     arr = F.array(*[F.struct(F.lit(p).alias("pct"), F.col(f"q{p}").alias("value")) for p in pcts])
     return rows.select(*key, F.explode(arr).alias("_e")).select(*key, "_e.pct", "_e.value")
 
@@ -158,12 +164,18 @@ def nearest_rank_fences(changes: DataFrame, key: list[str], k: float = 1.5, non_
     """(key, q1, q3, lower_threshold, upper_threshold) from nearest-rank quartiles of ``diff``.
 
     ``changes`` holds every point with ``diff`` (NULL on a series' first point). Every series of the
-    point form gets a row; thresholds are NULL when a quartile is.
+    point form gets a row; thresholds are NULL when a quartile is. With ``non_negative``, falls
+    weigh nothing.
     """
-    c = changes.where(F.col("diff") >= 0) if non_negative else changes
-    q = nearest_rank_from_histogram(histogram(c, key, "diff"), key, "diff", [25, 75])
-    cat = changes.select(*key).distinct()
-    out = cat.join(q, key, "left").select(*key, F.col("q25").alias("q1"), F.col("q75").alias("q3"))
+    counted = (F.col("diff") >= 0) if non_negative else None
+    return histogram_fences(series_histogram(changes, key, "diff", counted=counted), key, k)
+
+
+def histogram_fences(hist: DataFrame, key: list[str], k: float = 1.5, value: str = "diff") -> DataFrame:
+    """(key, q1, q3, lower_threshold, upper_threshold) from nearest-rank quartiles of a histogram;
+    every series of the histogram appears, with NULL quartiles where it has no weight."""
+    q = nearest_rank_from_histogram(hist, key, value, [25, 75])
+    out = q.select(*key, F.col("q25").alias("q1"), F.col("q75").alias("q3"))
     return out.withColumns(fences_from(F.col("q1"), F.col("q3"), k, "lower_threshold", "upper_threshold"))
 
 

@@ -18,7 +18,7 @@ from spikesift.operators.series import BUCKET, Lagged, history_lagged, key_text,
 from spikesift.operators.stats import (
     approx_quartile_fences,
     histogram,
-    nearest_rank_fences,
+    histogram_fences,
     rare_values,
     rounded_quartile_fences,
 )
@@ -181,9 +181,8 @@ def detect_cascade_approx(
 def signed_stages(changes: Lagged, k: float = 1.5):
     """Fences (nearest rank) and the frequency table of the point form's signed changes."""
     key = list(changes.spec.key)
-    fences = nearest_rank_fences(changes.rows, key, k)
     freq = histogram(changes.rows, key, "diff")
-    return fences, freq
+    return histogram_fences(freq, key, k), freq
 
 
 def signed_fence_rows(changes: Lagged, fences: DataFrame) -> DataFrame:
