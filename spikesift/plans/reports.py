@@ -216,28 +216,45 @@ def outage_intervals(readings: DataFrame, max_gap_us: int = 3 * MINUTE_US, spec:
 
 
 def readings_quality_report(readings: DataFrame, max_gap_us: int = 3 * MINUTE_US, spec: SeriesSpec = TRAFFIC) -> DataFrame:
-    """Per detector: missing, invalid and repeated values, outages, and the time and import spans."""
+    """Per detector: missing, invalid and repeated values, outages, and the time and import spans.
+
+    A repeated row is one whose start time another row of its detector already has. Rows of a
+    series are in time order after the lag, so repeats are rows whose previous row has the same
+    time; the one shuffle of the lag counts them together with the outages. Rows without a detector
+    never enter a series, and their distinct times come from a grouping of those rows alone.
+    """
     key = list(spec.key)
     v = F.col(spec.value)
+    t = F.col(spec.time)
     base = readings.groupBy(*key).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(v.isNull(), 1)).alias("n_null"),
         F.count(F.when(v < 0, 1)).alias("n_negative"),
         F.count(F.when(v == 32767, 1)).alias("n_saturated"),
+        F.count(t).alias("_timed"),
         F.min(spec.time).alias("first_time"),
         F.max(spec.time).alias("last_time"),
         F.min("loaded_at").alias("first_loaded"),
         F.max("loaded_at").alias("last_loaded"),
     )
-    # Distinct start times per detector: group by (key, time) first, so no task holds a whole series.
-    times = readings.groupBy(*key, spec.time).agg(F.count(F.lit(1)).alias("_c")).groupBy(*key).agg(
-        F.count(F.lit(1)).alias("_times")
+    lg = lag_series(readings, spec, depth=1, prev_time=True)
+    gap = micros_between(PREV_TIME, spec.time)
+    per_series = lg.rows.groupBy(*key).agg(
+        F.count(F.when(gap >= max_gap_us, 1)).alias("n_gaps"),
+        F.count(F.when(gap == 0, 1)).alias("_same"),
     )
-    gaps = outage_intervals(readings, max_gap_us, spec).groupBy(*key).agg(F.count(F.lit(1)).alias("n_gaps"))
-    out = base.join(times, key).join(gaps, key, "left")
+    keyless = F.lit(False)
+    for k in key:
+        keyless = keyless | F.col(k).isNull()
+    loose = readings.where(keyless).groupBy(*key, spec.time).agg(F.count(F.lit(1)).alias("_c"))
+    loose_times = loose.groupBy(*key).agg(F.count(F.lit(1)).alias("_loose_times"))
+    out = base.join(per_series, key, "left").join(loose_times, key, "left")
+    # Distinct times of a series: timed rows less repeats, plus one for the NULL time if present.
+    series_times = F.col("_timed") - F.coalesce(F.col("_same"), F.lit(0)) + F.when(F.col("_timed") < F.col("n_rows"), 1).otherwise(0)
+    distinct_times = F.coalesce(F.col("_loose_times"), series_times)
     return out.select(
         *key, "n_rows", "n_null", "n_negative", "n_saturated",
-        (F.col("n_rows") - F.col("_times")).alias("n_repeated"),
+        (F.col("n_rows") - distinct_times).alias("n_repeated"),
         F.coalesce(F.col("n_gaps"), F.lit(0).cast("long")).alias("n_gaps"),
         "first_time", "last_time", "first_loaded", "last_loaded",
     )
