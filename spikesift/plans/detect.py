@@ -37,9 +37,13 @@ def detect_rise(readings: DataFrame, threshold: int = 5, spec: SeriesSpec = TRAF
     The change is widened to BIGINT before subtracting, so extreme values never overflow; a NULL
     value on either side gives no change, and the first row of a series has none.
     """
-    lg = lag_series(readings, spec, depth=1)
+    return rise_from(lag_series(readings, spec, depth=1).rows, threshold, spec)
+
+
+def rise_from(rows: DataFrame, threshold: int, spec: SeriesSpec) -> DataFrame:
+    """The rises among lagged rows that carry p1."""
     diff = widened(spec.value) - widened("p1")
-    return lg.rows.select(*spec.key, spec.time, diff.alias("diff")).where(F.col("diff") > threshold)
+    return rows.select(*spec.key, spec.time, diff.alias("diff")).where(F.col("diff") > threshold)
 
 
 def detect_rise_single(series: DataFrame, threshold: int = 5, spec: SeriesSpec = EXTRACT) -> DataFrame:
@@ -53,8 +57,12 @@ def detect_rise_single(series: DataFrame, threshold: int = 5, spec: SeriesSpec =
 
 def abs_change_stats(readings: DataFrame, spec: SeriesSpec = TRAFFIC, k: float = 1.5, depth: int = 3):
     """The lagged rows with d, their frequency table and the per-series rounded-quartile fences."""
-    lg = history_lagged(readings, spec, depth)
-    key = list(spec.key)
+    return abs_change_stats_from(history_lagged(readings, spec, depth), k)
+
+
+def abs_change_stats_from(lg: Lagged, k: float = 1.5):
+    """As abs_change_stats, over rows already lagged by history_lagged."""
+    key = list(lg.spec.key)
     freq = histogram(lg.rows, key, "d")
     fences = rounded_quartile_fences(freq, key, "d", k)
     return lg, freq, fences
@@ -66,7 +74,13 @@ def detect_iqr(readings: DataFrame, k: float = 1.5, spec: SeriesSpec = TRAFFIC)
     kind is POSITIVE when d > upper (an unusually large change, up or down) and NEGATIVE when
     d <= lower (an unusually small one). With Q1 = Q3 the fences coincide and every change is labelled.
     """
-    lg, _, fences = abs_change_stats(readings, spec, k, depth=1)
+    return iqr_from(history_lagged(readings, spec, depth=1), k)
+
+
+def iqr_from(lg: Lagged, k: float = 1.5) -> DataFrame:
+    """The two-sided quartile detector over rows already lagged by history_lagged."""
+    spec = lg.spec
+    _, _, fences = abs_change_stats_from(lg, k)
     rows = lg.attach(fences.select(*spec.key, "lower", "upper"))
     kind = F.when(F.col("d") > F.col("upper"), "POSITIVE").when(F.col("d") <= F.col("lower"), "NEGATIVE")
     out = rows.select(*spec.key, spec.time, F.col("d").alias("diff"), kind.alias("kind"))
@@ -104,7 +118,13 @@ class CascadeStages:
 
 
 def cascade_stages(readings: DataFrame, spec: SeriesSpec = TRAFFIC, k: float = 1.5) -> CascadeStages:
-    lg, freq, fences = abs_change_stats(readings, spec, k)
+    return cascade_stages_from(history_lagged(readings, spec), k)
+
+
+def cascade_stages_from(lg: Lagged, k: float = 1.5) -> CascadeStages:
+    """The cascade's stages over rows already lagged by history_lagged (depth 3)."""
+    spec = lg.spec
+    _, freq, fences = abs_change_stats_from(lg, k)
     above = lg.attach(fences.select(*spec.key, "q1", "q3", "upper")).where(F.col("d") > F.col("upper"))
     return CascadeStages(lagged=lg, freq=freq, fences=fences, above=above, spec=spec)
 
@@ -146,8 +166,19 @@ def detect_cascade(
     Statistics use the whole history, before any row is filtered. The gap before the row only
     labels it: at least ``max_gap_us`` makes it ``potential`` with ``gap_us`` set, else both NULL.
     """
-    st = cascade_stages(readings, spec, k)
-    return finish_cascade(st.rare(max_frequency), spec, r2_threshold, max_gap_us)
+    return cascade_from(history_lagged(readings, spec), k, max_frequency, r2_threshold, max_gap_us)
+
+
+def cascade_from(
+    lg: Lagged,
+    k: float = 1.5,
+    max_frequency: int = 100,
+    r2_threshold: float = 0.9,
+    max_gap_us: int = 3 * MINUTE_US,
+) -> DataFrame:
+    """The cascade over rows already lagged by history_lagged (depth 3)."""
+    st = cascade_stages_from(lg, k)
+    return finish_cascade(st.rare(max_frequency), lg.spec, r2_threshold, max_gap_us)
 
 
 def detect_cascade_approx(

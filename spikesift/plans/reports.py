@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spikesift.functions.columns import float32, interval_words, micros_between, text_or_empty, time_text, trend_r2
-from spikesift.operators.series import PREV_TIME, lag_series
+from spikesift.operators.series import PREV_TIME, history_lagged, lag_series, point_changes
 from spikesift.plans.detect import (
     MINUTE_US,
+    cascade_from,
     cascade_stages,
     detect_cascade,
-    detect_iqr,
-    detect_rise,
     detect_rise_single,
-    detect_signed,
+    detect_signed_changes,
+    iqr_from,
+    rise_from,
 )
 from spikesift.spec import EXTRACT, TRAFFIC, SeriesSpec
 
@@ -184,15 +185,16 @@ def top_anomalous_detectors(findings: DataFrame, n: int = 10) -> DataFrame:
 def detector_agreement(readings: DataFrame, spec: SeriesSpec = TRAFFIC) -> DataFrame:
     """Per detector: findings of each detector and how many cascade findings the signed one confirms."""
     key = list(spec.key)
-    rise = detect_rise(readings, spec=spec).groupBy(*key).agg(F.count(F.lit(1)).alias("n_rise"))
-    iqr = detect_iqr(readings, spec=spec).groupBy(*key).agg(
+    # The rise, quartile and cascade detectors share one lag of the readings (one shuffle); the
+    # signed detector works on the point form, which needs its own.
+    lg = history_lagged(readings, spec)
+    rise = rise_from(lg.rows, 5, spec).groupBy(*key).agg(F.count(F.lit(1)).alias("n_rise"))
+    iqr = iqr_from(lg).groupBy(*key).agg(
         F.count(F.when(F.col("kind") == "POSITIVE", 1)).alias("n_iqr_positive"),
         F.count(F.when(F.col("kind") == "NEGATIVE", 1)).alias("n_iqr_negative"),
     )
-    cascade = detect_cascade(readings, spec=spec)
-    signed = detect_signed(readings, spec=spec).select(
-        F.col("detector_id").cast("long").alias("detector_id"), F.col("time").alias("starttime")
-    )
+    cascade = cascade_from(lg)
+    signed = detect_signed_changes(point_changes(readings, spec)).select(*key, F.col("time").alias("starttime"))
     n_cascade = cascade.groupBy(*key).agg(F.count(F.lit(1)).alias("n_cascade"))
     n_signed = signed.groupBy(*key).agg(F.count(F.lit(1)).alias("n_signed"))
     both = cascade.join(signed.distinct(), [*key, "starttime"], "left_semi").groupBy(*key).agg(F.count(F.lit(1)).alias("n_both"))
