@@ -123,6 +123,11 @@ def gap_profile(spark, root):
     return stats.gap_profile(_traffic(spark, root))
 
 
+def detector_cadence(spark, root):
+    """Per detector, the usual time between readings and the share of intervals off it."""
+    return stats.detector_cadence(_traffic(spark, root))
+
+
 def outage_intervals(spark, root):
     return reports.outage_intervals(_traffic(spark, root))
 

@@ -135,6 +135,31 @@ def gap_profile(readings: DataFrame, spec: SeriesSpec = TRAFFIC) -> DataFrame:
     return out.orderBy(*[F.col(k).asc() for k in spec.key], F.col("elapsed_us").asc_nulls_last())
 
 
+def detector_cadence(readings: DataFrame, spec: SeriesSpec = TRAFFIC) -> DataFrame:
+    """(key, usual_gap_us, n_intervals, n_off_cadence, off_share) per series.
+
+    The usual gap is the most common positive time between consecutive readings (the shorter on a
+    tie; NULL when a series has none); intervals that differ from it, outages and repeated start
+    times included, are off cadence. A
+    gap limit for the cascade's potential label is best set a little above the usual gap of a
+    detector. Built from the histogram of gaps, so no task holds more than one series' distinct gaps.
+    """
+    key = list(spec.key)
+    lg = lag_series(readings, spec, depth=1, prev_time=True)
+    gaps = lg.rows.select(*key, micros_between(PREV_TIME, spec.time).alias("gap_us"))
+    hist = histogram(gaps, key, "gap_us")
+    best = F.max(F.when(F.col("gap_us") > 0, F.struct(F.col("n"), (-F.col("gap_us")).alias("neg_gap"))))
+    per = hist.groupBy(*key).agg(best.alias("_best"), F.sum("n").alias("n_intervals"))
+    n_off = F.col("n_intervals") - F.coalesce(F.col("_best.n"), F.lit(0))
+    return per.select(
+        *key,
+        (-F.col("_best.neg_gap")).alias("usual_gap_us"),
+        "n_intervals",
+        n_off.alias("n_off_cadence"),
+        (n_off / F.col("n_intervals")).alias("off_share"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Statistics of the point form (signed changes).
 
