@@ -240,3 +240,13 @@ def test_sliced_buckets_keep_the_point_form_and_cascade(spark, sf001):
     pa = series.point_changes(t, small).rows.drop(series.BUCKET).collect()
     pb = series.point_changes(t, TRAFFIC).rows.drop(series.BUCKET).collect()
     assert sorted(map(repr, pa)) == sorted(map(repr, pb))
+
+
+def test_sliced_buckets_join_by_shuffle_beyond_the_broadcast_limit(spark, monkeypatch):
+    # A limit of zero entries forces the shuffled join of the split list.
+    monkeypatch.setattr(series, "SPLITS_BROADCAST_ROWS", 0)
+    rows = [(3, T0 + dt.timedelta(seconds=s), s % 5, LOADED) for s in range(40)]
+    df = readings(spark, rows)
+    sliced = series.history_window(df, TRAFFIC.with_(bucket_rows=6)).collect()
+    plain = plain_history(df).collect()
+    assert sorted(map(repr, sliced)) == sorted(map(repr, plain))
