@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikesift.functions.columns import float32, trend_r2, widened
-from spikesift.operators.series import BUCKET, Lagged, history_lagged, key_text, lag_series, point_changes
+from spikesift.operators.series import Lagged, history_lagged, key_text, lag_series, point_changes
 from spikesift.operators.stats import (
     approx_quartile_fences,
     histogram,
@@ -278,7 +278,3 @@ def detect_signed_points(points: DataFrame, k: float = 1.5, max_frequency: int =
     """
     spec = POINTS.with_(tiebreak=("received_at",))
     return detect_signed_changes(point_changes(accepted_points(points), spec), k, max_frequency)
-
-
-def bucket_column() -> str:
-    return BUCKET
