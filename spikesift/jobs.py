@@ -359,6 +359,11 @@ def stream_point_ingest(spark, root):
     return continuous.stream_point_ingest(spark, root, fresh_dir(spark, "stream-points"))
 
 
+def compact_point_store(spark, root):
+    """Ingests the collector points and folds the store's batch segments into one version."""
+    return continuous.compact_point_store(spark, root, fresh_dir(spark, "stream-points"))
+
+
 def stream_rise_detection(spark, root):
     return continuous.stream_rise_detection(spark, root, fresh_dir(spark, "stream-rise"))
 

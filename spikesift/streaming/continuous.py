@@ -173,21 +173,56 @@ class PointIngest:
     """foreachBatch handler: quarantine rejected points, store each batch's newest accepted points.
 
     The store is a set of batch segments; its current content is the newest point per
-    (detector_id, time) over all segments, so no state is carried between batches.
+    (detector_id, time) over all segments, so no state is carried between batches. ``compact``
+    folds the segments written so far into one version, laid out by detector and time, so reads
+    stay fast as batches accumulate.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        self.compacted = VersionedResult(spark, f"{self.root}/compacted", POINT_ROW)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         accepted, quarantine = pts.flatten_points(batch)
         quarantine.write.mode("overwrite").parquet(f"{self.root}/quarantine/batch-{batch_id:012d}")
         accepted.write.mode("overwrite").parquet(f"{self.root}/points/batch-{batch_id:012d}")
 
+    def segments_after(self, upto: int | None) -> list[tuple[int, str]]:
+        """(batch id, path) of the segments with a batch id above ``upto``, oldest first.
+
+        A listing of one folder with an entry per micro-batch since the last compaction."""
+        fs, p = _fs(self.spark, f"{self.root}/points")
+        if not fs.exists(p):
+            return []
+        ids = sorted(int(st.getPath().getName()[6:]) for st in fs.listStatus(p) if st.getPath().getName().startswith("batch-"))
+        return [(i, f"{self.root}/points/batch-{i:012d}") for i in ids if upto is None or i > upto]
+
     def current(self) -> DataFrame:
-        if not _exists(self.spark, f"{self.root}/points"):
+        """The newest point per (detector_id, time): the newest compaction plus the segments after it."""
+        upto = self.compacted.current()
+        later = [path for _, path in self.segments_after(upto)]
+        parts = [] if upto is None else [self.compacted.read()]
+        if later:
+            parts.append(self.spark.read.schema(POINT_ROW).parquet(*later))
+        if not parts:
             return self.spark.createDataFrame([], POINT_ROW)
-        return pts.latest_points(self.spark.read.schema(POINT_ROW).parquet(f"{self.root}/points/batch-*"))
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return pts.latest_points(rows)
+
+    def compact(self) -> DataFrame:
+        """Folds every segment written so far into a new compacted version; returns the store.
+
+        The version is numbered by the last batch it holds and is published by its marker only
+        after it is fully written; segments are never removed, later ones are simply read on top.
+        A compaction that fails or is repeated leaves the store's content unchanged.
+        """
+        later = self.segments_after(self.compacted.current())
+        if not later:
+            return self.current()
+        rows = self.current()
+        laid_out = rows.repartitionByRange("detector_id", "time").sortWithinPartitions("detector_id", "time")
+        self.compacted.write(later[-1][0], laid_out)
+        return self.current()
 
     def quarantine(self) -> DataFrame:
         if not _exists(self.spark, f"{self.root}/quarantine"):
@@ -203,6 +238,14 @@ def stream_point_ingest(spark: SparkSession, folder: str, work: str) -> DataFram
     return handler.current()
 
 
+def compact_point_store(spark: SparkSession, folder: str, work: str) -> DataFrame:
+    """Ingests the collector points that arrived, then folds the store's batch segments into one
+    compacted version; returns the store, whose content compaction never changes."""
+    handler = PointIngest(spark, work)
+    run_to_end(table_stream(spark, folder, "sensor_points", SENSOR_POINTS_SCHEMA), handler, f"{work}/checkpoint")
+    return handler.compact()
+
+
 class SignedUpsert:
     """foreachBatch handler: recompute signed-change findings of touched tags, upsert them as a new version."""
 

@@ -60,3 +60,25 @@ def test_stream_point_ingest_matches_flatten(spark, sf001):
     got = continuous.stream_point_ingest(spark, sf001, fresh_dir(spark, "test-stream"))
     want, _ = pts.flatten_points(read_table(spark, sf001, "sensor_points"))
     assert same(got, want)
+
+
+def test_compaction_keeps_the_point_store(spark, sf001):
+    """Ingest in two arrivals with a compaction between and after; the content never changes."""
+    raw = read_table(spark, sf001, "sensor_points")
+    folder = fresh_dir(spark, "test-points")
+    work = fresh_dir(spark, "test-stream")
+    cut = raw.select(F.percentile_approx("received_at", 0.5)).first()[0]
+    raw.where(F.col("received_at") <= cut).write.parquet(f"{folder}/sensor_points.parquet")
+    first = continuous.compact_point_store(spark, folder, work)
+    want_first, _ = pts.flatten_points(raw.where(F.col("received_at") <= cut))
+    assert same(first, want_first)
+    raw.where((F.col("received_at") > cut) | F.col("received_at").isNull()).write.mode("append").parquet(
+        f"{folder}/sensor_points.parquet"
+    )
+    handler = continuous.PointIngest(spark, work)
+    grown = continuous.stream_point_ingest(spark, folder, work)
+    want, _ = pts.flatten_points(raw)
+    assert handler.compacted.current() is not None and len(handler.segments_after(handler.compacted.current())) > 0
+    assert same(grown, want)
+    assert same(handler.compact(), want)
+    assert handler.segments_after(handler.compacted.current()) == []
