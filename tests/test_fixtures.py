@@ -197,6 +197,9 @@ def test_unkeyed_lag_over_empty_buckets_equals_plain_lag(spark):
     df = spark.createDataFrame([(t, i) for i, t in enumerate(times)], "starttime timestamp_ntz, count smallint")
     got = series.previous_reading(df, EXTRACT.with_(bucket_us=600 * 1_000_000)).orderBy("starttime").collect()
     assert [r.prev_count for r in got] == [None, 0, 1, 2, 3, 4, 5]
+    # One series is the hottest key there is: slicing its buckets keeps the same lags.
+    sliced = series.previous_reading(df, EXTRACT.with_(bucket_rows=1)).orderBy("starttime").collect()
+    assert [r.prev_count for r in sliced] == [None, 0, 1, 2, 3, 4, 5]
 
 
 def plain_history(df):
