@@ -243,6 +243,8 @@ def test_sliced_buckets_keep_the_point_form_and_cascade(spark, sf001):
     pa = series.point_changes(t, small).rows.drop(series.BUCKET).collect()
     pb = series.point_changes(t, TRAFFIC).rows.drop(series.BUCKET).collect()
     assert sorted(map(repr, pa)) == sorted(map(repr, pb))
+    for run in (detect.detect_iqr, detect.detect_signed):
+        assert sorted(map(repr, run(t, spec=small).collect())) == sorted(map(repr, run(t).collect()))
 
 
 def test_sliced_buckets_join_by_shuffle_beyond_the_broadcast_limit(spark, monkeypatch):
