@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 from spikesift.llm.tables import staged
 
 
-def in_blocks(members: DataFrame, key: str, node: str, size: int) -> DataFrame:
+def in_blocks(members: DataFrame, key: str, node: str, size: int, counted: str | None = None) -> DataFrame:
     """Cuts the groups of ``key`` so that every two members still meet, in tasks of bounded size.
 
     A group of up to ``size`` members stays whole. A larger one is dealt into blocks of about half that
     size by a hash of ``node``, and every two blocks form a group (``key``, ``part``) of their own. Groups
-    of one member are left out.
+    of one member are left out. ``counted`` names a column that holds the size of the group already.
     """
-    counts = members.groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1")
-    cut = members.join(counts, key).withColumn("_k", F.when(F.col("_n") <= size, 1).otherwise(F.ceil(F.col("_n") * 2 / size)).cast("long"))
+    if counted:
+        known = members.withColumnRenamed(counted, "_n")
+    else:
+        known = members.join(members.groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1"), key)
+    cut = known.withColumn("_k", F.when(F.col("_n") <= size, 1).otherwise(F.ceil(F.col("_n") * 2 / size)).cast("long"))
     cut = cut.withColumn("_own", F.expr(f"pmod(xxhash64({node}, 11), _k)")).withColumn("_other", F.explode(F.expr("sequence(0L, _k - 1)")))
     # With more than one block, a block's own pairs arise in each of its groups, so the group of a block with itself isn't needed.
     cut = cut.where("_k = 1 OR _own != _other")

@@ -10,6 +10,7 @@ import pytest
 
 from spikesift.llm.line_dedup import dedup_lines
 from spikesift.llm.near_dups import near_duplicates
+from spikesift.llm.passages import remove_repeated_passages
 
 SPACES = "\t\n\x0b\x0c\r "
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -101,7 +102,7 @@ def test_near_duplicate_groups(docs, monkeypatch, block):
     assert len(set(want.values())) < len(want) - 20
 
 
-@pytest.mark.parametrize("operator", [dedup_lines, near_duplicates])
+@pytest.mark.parametrize("operator", [dedup_lines, near_duplicates, remove_repeated_passages])
 def test_empty_tables_and_rows_without_id(spark, operator):
     schema = "doc_id long, text string, n_lines string, component long, a int, n int"
     assert operator(spark.createDataFrame([], schema)).count() == 0
@@ -112,5 +113,40 @@ def test_empty_tables_and_rows_without_id(spark, operator):
     assert sum(r.doc_id is None for r in out) == 3
     if operator is dedup_lines:
         assert {r.doc_id for r in out if r.text} == {None, 6}
-    else:
+    elif operator is near_duplicates:
         assert {r.component_id for r in out} == {None, 1}
+    else:
+        assert {r.doc_id for r in out if r.kept} == {None, 1}
+
+
+def without_repeats(rows) -> dict[int, tuple[int, int, int, bytes]]:
+    first: dict[bytes, int] = {}
+    for i, t in sorted(rows):
+        b = (t or "").encode()
+        for k in range(len(b) - 49):
+            first.setdefault(b[k : k + 50], i)
+    out = {}
+    for i, t in rows:
+        b = (t or "").encode()
+        gone = bytearray(len(b))
+        for k in range(len(b) - 49):
+            if first[b[k : k + 50]] < i:
+                gone[k : k + 50] = b"\1" * 50
+        spans = len(re.findall(b"\1+", gone))
+        out[i] = (len(b), sum(gone), spans, bytes(x for x, g in zip(b, gone, strict=True) if not g))
+    return out
+
+
+@pytest.mark.parametrize("block", [None, 6])
+def test_repeated_passages_stay_only_in_the_first_document(spark, docs, monkeypatch, block):
+    rows, df = docs
+    if block:
+        monkeypatch.setattr("spikesift.llm.passages.BLOCK_SNIPPETS", block)
+        monkeypatch.setattr("spikesift.llm.passages.SHARD_BYTES", 5000)
+    r = random.Random(5)
+    nul = ["".join(r.choice("\0ab") for _ in range(r.randint(40, 140))) for _ in range(5)]
+    more = [(3000 + i, "".join(r.sample(nul, 2)) + "\0" * r.randint(0, 60)) for i in range(60)]
+    out = remove_repeated_passages(df.union(spark.createDataFrame(more, df.schema))).collect()
+    want = without_repeats([*rows, *more])
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in out} == want
+    assert sum(x[1] for x in want.values()) > 10_000
