@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikesift.llm.graph import in_blocks
-from spikesift.llm.tables import batch, corpus_table, in_groups, lists, packed, staged, wider
+from spikesift.llm.tables import batch, corpus_table, in_groups, packed, staged, wider
 from spikesift.llm.text import Block, U, blocks
 
 LENGTH = 50
@@ -29,7 +29,7 @@ WIDTH = REACH + LENGTH
 PAD = 0xFF  # no byte of UTF-8
 SHARD_BYTES = 16 << 20
 BLOCK_SNIPPETS = 20_000
-FOUND = "doc_id long, print long, whole array<int>, edge array<int>, anchor array<long>, variants array<int>"
+FOUND = "doc_id long, print long, at int, anchor long, variants int"
 
 
 def slide(x: np.ndarray, width: int, f: np.ufunc) -> np.ndarray:
@@ -132,8 +132,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     shards = 1 + total // SHARD_BYTES
     dealt = texts.mapInArrow(lambda b: _anchors(b, shards), "shard long, n long, hash binary, around binary, doc_id binary, print binary, at binary")
     found = in_groups(dealt, ["shard"], _shared, FOUND)
-    flat = lambda c: F.flatten(F.collect_list(c)).alias(c)
-    marks = staged(found.groupBy("doc_id", "print").agg(*(flat(c) for c in ("whole", "edge", "anchor", "variants"))), "passages")
+    closer = F.when(F.col("variants") > 0, F.struct("at", "anchor", "variants"))
+    marks = found.groupBy("doc_id", "print").agg(F.collect_list(F.when(F.col("variants") == 0, F.col("at"))).alias("whole"), F.collect_list(closer).alias("edges"))
+    marks = staged(marks.select("doc_id", "print", "whole", F.col("edges.at").alias("edge"), F.col("edges.anchor").alias("anchor"), F.col("edges.variants").alias("variants")), "passages")
 
     packed_texts = texts.mapInArrow(_compressed, "doc_id long, print long, _size long, _text binary")
     edges = packed_texts.join(marks.where("size(edge) > 0").drop("whole"), ["doc_id", "print"])
@@ -168,7 +169,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Reco
 
 
 def _shared(rows: pa.Table, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Per document: anchors whose whole surroundings an earlier document has, and those to look at more closely."""
+    """Anchors whose whole surroundings an earlier document has, and, with their number of variants, those to look at more closely."""
     for i, j in zip(offsets[:-1], offsets[1:], strict=True):
         kinds = {"hash": np.uint32, "around": np.uint64, "doc_id": np.int64, "print": np.int64, "at": np.int32}
         h, around, ids, prints, at = (np.frombuffer(b"".join(x.as_py() for x in rows[c][i:j]), kind) for c, kind in kinds.items())
@@ -186,13 +187,8 @@ def _shared(rows: pa.Table, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
         edge = shared & (ids == first) & (kinds_of > 1)
         n = np.bincount(group[edge], minlength=group[-1] + 1)[group]
         keep = np.flatnonzero(whole | edge)
-        keep = keep[np.lexsort((prints[keep], ids[keep]))]
-        new = np.append(True, (ids[keep][1:] != ids[keep][:-1]) | (prints[keep][1:] != prints[keep][:-1])) if keep.size else np.zeros(0, bool)
-        starts = np.append(np.flatnonzero(new), keep.size)
-        is_whole, is_edge = whole[keep], edge[keep]
-        part = lambda values, mask: lists(values[keep][mask], np.append(0, np.cumsum(mask))[starts])
-        anchor = (rows["shard"][int(i)].as_py() << 32) | h.astype(np.int64)
-        yield batch(FOUND, ids[keep][new], prints[keep][new], part(at, is_whole), part(at, is_edge), part(anchor, is_edge), part(n.astype(np.int32), is_edge))
+        anchor = (rows["shard"][int(i)].as_py() << 32) | h[keep].astype(np.int64)
+        yield batch(FOUND, ids[keep], prints[keep], at[keep], anchor, np.where(edge, n, 0)[keep].astype(np.int32))
 
 
 def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

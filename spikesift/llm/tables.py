@@ -80,7 +80,7 @@ def wider(df: DataFrame, more: str) -> T.StructType:
 
 def batch(schema: str, *columns) -> pa.RecordBatch:
     """A record batch from arrays, for a schema such as ``"a long, b double"``."""
-    kinds = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "binary": pa.binary(), "string": pa.string(), "array<long>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32())}
+    kinds = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "binary": pa.binary(), "string": pa.string(), "array<long>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32()), "array<double>": pa.list_(pa.float64())}
     fields = [x.strip().split(" ", 1) for x in schema.split(",")]
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, kinds[k]) for (_, k), c in zip(fields, columns, strict=True)], names=[n for n, _ in fields])
 

@@ -17,7 +17,7 @@ U = np.uint64
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 9, 10, 11, 12, 13]] = True
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 BLOCK_ROWS = 4096
 
 _letters = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * U(2) + U(1)
