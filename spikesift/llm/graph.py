@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from spikesift.llm.tables import staged
 
 
-def in_blocks(members: DataFrame, key: str, node: str, size: int, counted: str | None = None) -> DataFrame:
+def in_blocks(members: DataFrame, key: str, node: str, size: int, counted: str | None = None, tell: bool = False) -> DataFrame:
     """Cuts the groups of ``key`` so that every two members still meet, in tasks of bounded size.
 
     A group of up to ``size`` members stays whole. A larger one is dealt into blocks of about half that
     size by a hash of ``node``, and every two blocks form a group (``key``, ``part``) of their own. Groups
-    of one member are left out. ``counted`` names a column that holds the size of the group already.
+    of one member are left out. ``counted`` names a column that holds the size of the group already. With
+    ``tell``, the columns ``block`` and ``blocks`` say which block a row is of and how many there are.
     """
     if counted:
         known = members.withColumnRenamed(counted, "_n")
@@ -24,7 +25,8 @@ def in_blocks(members: DataFrame, key: str, node: str, size: int, counted: str |
     cut = cut.withColumn("_own", F.expr(f"pmod(xxhash64({node}, 11), _k)")).withColumn("_other", F.explode(F.expr("sequence(0L, _k - 1)")))
     # With more than one block, a block's own pairs arise in each of its groups, so the group of a block with itself isn't needed.
     cut = cut.where("_k = 1 OR _own != _other")
-    return cut.withColumn("part", F.expr("least(_own, _other) * _k + greatest(_own, _other)")).drop("_n", "_k", "_own", "_other")
+    cut = cut.withColumn("part", F.expr("least(_own, _other) * _k + greatest(_own, _other)")).drop("_n", "_other")
+    return cut.withColumnsRenamed({"_own": "block", "_k": "blocks"}) if tell else cut.drop("_own", "_k")
 
 
 def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
