@@ -43,8 +43,10 @@ def series_points(spark, root):
     return pts.series_points(_traffic(spark, root))
 
 
-def flatten_points(spark, root):
-    accepted, _ = pts.flatten_points(read_table(spark, root, "sensor_points"))
+def flatten_points(spark, root, rejected=None):
+    """Accepted points; the others go to the folder ``rejected``, by default a new one, with their reasons."""
+    accepted, quarantine = pts.flatten_points(read_table(spark, root, "sensor_points"))
+    quarantine.write.parquet(rejected or fresh_dir(spark, "rejected-points"))
     return accepted
 
 
@@ -225,6 +227,18 @@ def cascade_detection(spark, root):
     return detect.detect_cascade(_traffic(spark, root))
 
 
+def relative_rarity_cascade(spark, root):
+    return detect.detect_cascade_relative(_traffic(spark, root))
+
+
+def anomaly_episodes(spark, root):
+    return reports.anomaly_episodes(_traffic(spark, root))
+
+
+def hourly_chart_series(spark, root):
+    return reports.hourly_chart_series(_traffic(spark, root))
+
+
 def approx_cascade_detection(spark, root):
     return detect.detect_cascade_approx(_traffic(spark, root))
 

@@ -19,8 +19,3 @@ def select_detectors(readings: DataFrame, ids=None, id_range=None, key: str = "d
         r = F.col(key).between(lo, hi)
         cond = r if cond is None else (cond | r)
     return readings if cond is None else readings.where(cond)
-
-
-def rise_filter(df: DataFrame, threshold: int = 5, diff: str = "diff") -> DataFrame:
-    """Signed changes strictly above the threshold; drops and NULLs never pass."""
-    return df.where(F.col(diff) > threshold)

@@ -316,11 +316,15 @@ def non_negative_diff(readings: DataFrame, spec: SeriesSpec = TRAFFIC) -> DataFr
 # Ordering.
 
 
+STRETCH_US = 10 * 60 * 1_000_000
+
+
 def ordered_series(readings: DataFrame, spec: SeriesSpec = TRAFFIC, detector=None) -> DataFrame:
     """All rows in time order across series (time, key, tie-breaks, value NULL first), numbered by seq.
 
-    The numbering is a global order: Spark range-partitions by the order, sorts each range and
-    numbers rows by a running offset per range, so no task holds more than its range.
+    Rows are numbered within stretches of ten minutes, and each stretch starts after the rows of all
+    earlier ones, so no task orders more than a stretch. Rows equal in all of the order get their numbers
+    in any sequence.
     """
     df = readings if detector is None else readings.where(F.col(spec.key[0]) == F.lit(detector))
     order = (
@@ -329,23 +333,18 @@ def ordered_series(readings: DataFrame, spec: SeriesSpec = TRAFFIC, detector=Non
         + [F.col(c).asc() for c in spec.tiebreak]
         + [F.col(spec.value).asc_nulls_first()]
     )
-    return _global_seq(df, order, "seq")
+    # A row without a time comes first, as NULL does in the order.
+    stretch = F.coalesce(F.floor(epoch_us(spec.time) / F.lit(STRETCH_US)), F.lit(-(2**62)))
+    return numbered(df, stretch, order, "seq")
 
 
-def _global_seq(df: DataFrame, order: list[Column], name: str) -> DataFrame:
-    """Numbers rows 1..n in the given total order without a single-partition window.
+def numbered(df: DataFrame, stretch: Column, order: list[Column], name: str) -> DataFrame:
+    """Numbers rows 1..n in the given order, whose first term must never fall where ``stretch`` rises.
 
-    Rows are range-partitioned and sorted by the order; each partition's rows are numbered locally
-    and shifted by the row counts of all earlier partitions (a table of one row per partition).
+    Each stretch is numbered by itself, and the sizes of the earlier ones, a row per stretch, are added.
     """
-    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    part = F.spark_partition_id()
-    tagged = sorted_df.withColumn("_pid", part).withColumn("_local", F.monotonically_increasing_id())
-    # monotonically_increasing_id = (partition << 33) + position within the partition.
-    tagged = tagged.withColumn("_pos", F.col("_local") - F.shiftleft(F.col("_pid").cast("long"), 33))
-    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_off", F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("_pid", F.coalesce("_off", F.lit(0)).alias("_off"))
-    out = tagged.join(F.broadcast(offsets), "_pid")
-    return out.withColumn(name, F.col("_off") + F.col("_pos") + 1).drop("_pid", "_local", "_pos", "_off")
+    cut = df.withColumn("_part", stretch)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = cut.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    rows = cut.withColumn("_row", F.row_number().over(Window.partitionBy("_part").orderBy(*order))).join(starts, "_part")
+    return rows.withColumn(name, F.col("_before") + F.col("_row")).drop("_part", "_row", "_before")

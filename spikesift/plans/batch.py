@@ -14,9 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikesift.operators.series import _global_seq
+from spikesift.operators.series import numbered
 from spikesift.plans.detect import detect_cascade
-from spikesift.sources.results import ANOMALIES, LEDGER, ResultStore, to_stored_anomalies, with_defaults
+from spikesift.sources.results import ANOMALIES, LEDGER, ResultStore, to_stored_anomalies, with_defaults, time_literal
 from spikesift.sources.tables import DETECTED_ANOMALIES_SCHEMA
 
 
@@ -38,7 +38,7 @@ def pending_detectors(readings: DataFrame, ledger: DataFrame) -> DataFrame:
 def next_batch(pending: DataFrame, limit: int | None = 300) -> DataFrame:
     """(detector_id, position): the ``limit`` lowest pending ids, position 1 for the lowest; all when None."""
     if limit is None:
-        out = _global_seq(pending, [F.col("detector_id").asc()], "position")
+        out = numbered(pending, F.floor(F.col("detector_id") / 100_000), [F.col("detector_id").asc()], "position")
         return out.select("detector_id", F.col("position").cast("int").alias("position"))
     top = pending.orderBy("detector_id").limit(limit)
     # The window runs over at most `limit` rows, after the top-k.
@@ -53,6 +53,7 @@ class BatchResult:
     last_id: int | None
     insert_dt: object
     seconds: float
+    path: str | None  # the segment with the batch's findings
 
 
 def _empty_findings(spark) -> DataFrame:
@@ -62,25 +63,33 @@ def _empty_findings(spark) -> DataFrame:
 def run_batch(readings: DataFrame, store: ResultStore, limit: int | None = 300, fail_between_writes: bool = False, **cascade) -> BatchResult:
     """Runs the cascade on the next batch of pending detectors and books it in the store.
 
-    Writes the batch's findings to the anomalies segment ``batch-<first id>`` (replacing an earlier
-    attempt of the same batch), then one ledger row per batch detector (NULL duration, also for
+    Writes the batch's findings to an anomalies segment named after the highest id booked so far, which
+    only a finished batch changes, so another attempt replaces its rows whatever ids have arrived since.
+    Findings that a merge has stored for the batch's detectors meanwhile are replaced too. It then writes one ledger row per batch detector (NULL duration, also for
     detectors without findings) and one total row with the run's wall time, all with one insert time.
     With nothing pending, nothing is written. ``fail_between_writes`` stops the run after the first
     write, as an interrupted run would.
     """
     started = time.time()
     spark = readings.sparkSession
-    batch = next_batch(pending_detectors(readings, store.ledger()), limit)
+    ledger = store.ledger()
+    batch = next_batch(pending_detectors(readings, ledger), limit)
     bounds = batch.agg(F.min("detector_id"), F.max("detector_id"), F.count(F.lit(1))).first()
     first_id, last_id, n = bounds[0], bounds[1], bounds[2]
     if not n:
-        return BatchResult(_empty_findings(spark), 0, None, None, None, 0.0)
+        return BatchResult(_empty_findings(spark), 0, None, None, None, 0.0, None)
     insert_dt = store.run_time()
     # The batch is every readings id in [first_id, last_id]: the lowest pending ids above the
     # watermark leave no pending id between them. The range filter reaches the Parquet scan.
     chosen = readings.where(F.col("detector_id").between(first_id, last_id))
     findings = to_stored_anomalies(detect_cascade(chosen, **cascade), insert_dt)
-    seg = f"batch-{first_id}"
+    booked = ledger.agg(F.max("checked_detector_id")).first()[0]
+    seg = "batch-start" if booked is None else f"batch-after-{booked}"
+    if (store.current_version(ANOMALIES) or 1) > 1:
+        own = F.coalesce(F.col("checked_detector_id").between(first_id, last_id), F.lit(False))
+        stored = store.booked_anomalies()
+        if not stored.where(own).isEmpty():
+            store.rewrite(ANOMALIES, stored.where(~own))
     path = store.write_segment(ANOMALIES, seg, findings)
     if fail_between_writes:
         raise RuntimeError("run stopped between its two writes")
@@ -95,7 +104,7 @@ def run_batch(readings: DataFrame, store: ResultStore, limit: int | None = 300,
     )
     store.write_segment(LEDGER, seg, per_detector.unionByName(total))
     written = spark.read.schema(DETECTED_ANOMALIES_SCHEMA).parquet(path)
-    return BatchResult(written, n, first_id, last_id, insert_dt, seconds)
+    return BatchResult(written, n, first_id, last_id, insert_dt, seconds, path)
 
 
 def run_all_batches(readings: DataFrame, store: ResultStore, limit: int = 300, max_rounds: int | None = None, **cascade) -> DataFrame:
@@ -112,7 +121,7 @@ def run_all_batches(readings: DataFrame, store: ResultStore, limit: int = 300, m
         if r.detectors == 0:
             break
         rounds += 1
-        paths.append(store.segment_path(ANOMALIES, f"batch-{r.first_id}"))
+        paths.append(r.path)
     if not paths:
         return _empty_findings(spark)
     return spark.read.schema(DETECTED_ANOMALIES_SCHEMA).parquet(*paths)
@@ -145,7 +154,7 @@ def refresh_changed_detectors(readings: DataFrame, store: ResultStore, **cascade
     insert_dt = store.run_time()
     chosen = readings.join(stale, "detector_id", "left_semi")
     fresh = to_stored_anomalies(detect_cascade(chosen, **cascade), insert_dt)
-    kept = store.anomalies().join(
+    kept = store.booked_anomalies().join(
         stale.select(F.col("detector_id").alias("checked_detector_id")), "checked_detector_id", "left_anti"
     )
     path = store.rewrite(ANOMALIES, kept.unionByName(fresh))
@@ -157,7 +166,7 @@ def refresh_changed_detectors(readings: DataFrame, store: ResultStore, **cascade
         insert_dt,
     )
     store.write_segment(LEDGER, f"refresh-{insert_dt:%Y%m%d%H%M%S%f}", per_detector.unionByName(total))
-    return spark.read.schema(DETECTED_ANOMALIES_SCHEMA).parquet(path).where(F.col("insert_dt") == F.lit(insert_dt))
+    return spark.read.schema(DETECTED_ANOMALIES_SCHEMA).parquet(path).where(F.col("insert_dt") == time_literal(insert_dt))
 
 
 def merge_detected_anomalies(readings: DataFrame, store: ResultStore, **cascade) -> DataFrame:
@@ -170,7 +179,7 @@ def merge_detected_anomalies(readings: DataFrame, store: ResultStore, **cascade)
     insert_dt = store.run_time()
     fresh = to_stored_anomalies(detect_cascade(readings, **cascade), insert_dt)
     present = readings.select(F.col("detector_id").alias("checked_detector_id")).distinct()
-    kept = store.anomalies().join(present, "checked_detector_id", "left_anti")
+    kept = store.booked_anomalies().join(present, "checked_detector_id", "left_anti")
     path = store.rewrite(ANOMALIES, kept.unionByName(fresh))
     return spark.read.schema(DETECTED_ANOMALIES_SCHEMA).parquet(path)
 

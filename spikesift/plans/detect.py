@@ -129,8 +129,8 @@ def cascade_stages_from(lg: Lagged, k: float = 1.5) -> CascadeStages:
     return CascadeStages(lagged=lg, freq=freq, fences=fences, above=above, spec=spec)
 
 
-def finish_cascade(rare: DataFrame, spec: SeriesSpec, r2_threshold: float, max_gap_us: int) -> DataFrame:
-    """Trend test and gap label on the rare above-fence rows, in the cascade's output columns."""
+def finish_cascade(rare: DataFrame, spec: SeriesSpec, r2_threshold: float, max_gap_us: int, more: tuple[str, ...] = ()) -> DataFrame:
+    """Trend test and gap label on the rare above-fence rows, in the cascade's output columns and ``more``."""
     r2 = trend_r2("p1", "p2", "p3")
     flagged = rare.withColumn("r2", r2).where(F.col("r2") < F.lit(float32(r2_threshold)))
     potential = F.col("elapsed_us") >= F.lit(max_gap_us)
@@ -144,9 +144,23 @@ def finish_cascade(rare: DataFrame, spec: SeriesSpec, r2_threshold: float, max_g
         "p1",
         "p2",
         "p3",
+        *more,
     )
 
 
+def detect_cascade_relative(readings: DataFrame, k: float = 1.5, per_thousand: int = 1, r2_threshold: float = 0.9, max_gap_us: int = 3 * MINUTE_US, spec: SeriesSpec = TRAFFIC) -> DataFrame:
+    """The cascade with a rarity limit that grows with the history of a series.
+
+    A change is rare if fewer than ``per_thousand`` in a thousand of the series' changes have its size.
+    Adds ``n``, how many have it, and ``n_changes``, how many there are.
+    """
+    key = list(spec.key)
+    st = cascade_stages(readings, spec, k)
+    totals = st.freq.groupBy(*key).agg(F.sum("n").alias("n_changes"))
+    rare = st.above.join(st.freq, [*key, "d"]).join(totals, key).where(F.col("n") * 1000 < F.col("n_changes") * per_thousand)
+    return finish_cascade(rare, spec, r2_threshold, max_gap_us, ("n", "n_changes")).drop("p1", "p2", "p3")
+
+
 def detect_cascade(
     readings: DataFrame,
     k: float = 1.5,
@@ -199,8 +213,8 @@ def detect_cascade_approx(
     lg = history_lagged(readings, spec)
     fences = approx_quartile_fences(lg.rows, key, "d", k, accuracy)
     above = lg.attach(fences.select(*key, "q1", "q3", "upper")).where(F.col("d") > F.col("upper"))
-    cand_values = above.select(*key, "d").distinct()
-    freq = histogram(lg.rows.join(cand_values, [*key, "d"], "left_semi"), key, "d")
+    # A fence separates whole values: all rows with a change above it are in ``above``, so their counts are complete.
+    freq = histogram(above, key, "d")
     rare = above.join(freq.where(F.col("n") < max_frequency), [*key, "d"])
     return finish_cascade(rare, spec, r2_threshold, max_gap_us)
 

@@ -14,12 +14,11 @@ from spikesift.plans.detect import (
     cascade_from,
     cascade_stages,
     detect_cascade,
-    detect_rise_single,
     detect_signed_changes,
     iqr_from,
     rise_from,
 )
-from spikesift.spec import EXTRACT, TRAFFIC, SeriesSpec
+from spikesift.spec import TRAFFIC, SeriesSpec
 
 # ---------------------------------------------------------------------------------------------
 # Alert lines. Each finding becomes one readable line; NULLs print as empty text, never 'null'.
@@ -355,5 +354,33 @@ def ledger_detector_status(ledger: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def unkeyed_rises(series: DataFrame, threshold: int = 5) -> DataFrame:
-    return detect_rise_single(series, threshold, EXTRACT)
+# ---------------------------------------------------------------------------------------------
+# Findings in context.
+
+
+def anomaly_episodes(readings: DataFrame, apart_us: int = 3 * MINUTE_US, spec: SeriesSpec = TRAFFIC) -> DataFrame:
+    """Findings that follow each other within ``apart_us``, merged: a spike gives one on its way up and one down."""
+    key = list(spec.key)
+    order = Window.partitionBy(*key).orderBy(spec.time)
+    found = detect_cascade(readings, spec=spec).groupBy(*key, spec.time).agg(
+        F.count(F.lit(1)).alias("_n"), F.max("diff").alias("_diff"), F.max("potential").alias("_potential")
+    )
+    gap = micros_between(F.lag(spec.time).over(order), F.col(spec.time))
+    new = F.when(F.coalesce(gap < apart_us, F.lit(False)), 0).otherwise(1)
+    marked = found.withColumn("_new", new).withColumn("_episode", F.sum("_new").over(order))
+    out = marked.groupBy(*key, "_episode").agg(
+        F.min(spec.time).alias("episode_start"), F.max(spec.time).alias("episode_end"),
+        F.sum("_n").alias("n_findings"), F.max("_diff").alias("max_diff"), F.max("_potential").alias("potential"),
+    )
+    return out.drop("_episode")
+
+
+def hourly_chart_series(readings: DataFrame, spec: SeriesSpec = TRAFFIC) -> DataFrame:
+    """Per detector and clock hour: readings, vehicles, extreme counts and how many cascade findings there were."""
+    hour = F.date_trunc("hour", F.col(spec.time)).cast("timestamp_ntz").alias("hour")
+    valid = F.when((F.col(spec.value) >= 0) & (F.col(spec.value) != 32767), F.col(spec.value))
+    traffic = dedupe_readings(readings, spec).groupBy(*spec.key, hour).agg(
+        F.count(F.lit(1)).alias("n_readings"), F.sum(valid).alias("vehicles"), F.min(valid).alias("min_count"), F.max(valid).alias("max_count")
+    )
+    found = detect_cascade(readings, spec=spec).groupBy(*spec.key, hour).agg(F.count(F.lit(1)).alias("n_anomalies"))
+    return traffic.join(found, [*spec.key, "hour"], "left").fillna(0, ["n_anomalies"])

@@ -70,7 +70,8 @@ class VersionedResult:
     def version_path(self, n: int) -> str:
         return f"{self.root}/v{n:012d}"
 
-    def current(self) -> int | None:
+    def current(self, below: int | None = None) -> int | None:
+        """The newest complete version, or the newest one before version ``below``."""
         fs, p = _fs(self.spark, self.root)
         if not fs.exists(p):
             return None
@@ -79,10 +80,10 @@ class VersionedResult:
             for st in fs.listStatus(p)
             if st.getPath().getName().startswith("v") and _exists(self.spark, f"{st.getPath().toString()}/{self.MARKER}")
         ]
-        return max(done) if done else None
+        return max((n for n in done if below is None or n < below), default=None)
 
-    def read(self) -> DataFrame:
-        n = self.current()
+    def read(self, below: int | None = None) -> DataFrame:
+        n = self.current(below)
         if n is None:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.version_path(n))
@@ -93,7 +94,11 @@ class VersionedResult:
 
 
 class RecomputeAffected:
-    """foreachBatch handler: log the batch, recompute the touched keys, publish a new result version."""
+    """foreachBatch handler: log the batch, recompute the touched keys, publish a new result version.
+
+    A stream stopped after publishing replays the batch. It then starts again from the version before
+    the batch's own, so the version being written is never the one being read.
+    """
 
     def __init__(
         self,
@@ -120,7 +125,7 @@ class RecomputeAffected:
         touched = batch.select(F.col(self.key).alias(self.result_key)).distinct()
         history = self.log().join(touched.withColumnRenamed(self.result_key, self.key), self.key, "left_semi")
         fresh = self.compute(history)
-        kept = self.result.read().join(touched, self.result_key, "left_anti")
+        kept = self.result.read(below=batch_id).join(touched, self.result_key, "left_anti")
         self.result.write(batch_id, kept.unionByName(fresh.select(*self.result.schema.fieldNames())))
 
 
@@ -263,7 +268,7 @@ class SignedUpsert:
             touched.withColumnRenamed("detector_id", "_tag"), F.col("tags").getItem("detector_id") == F.col("_tag"), "left_semi"
         )
         fresh = detect.detect_signed_points(history)
-        self.result.write(batch_id + 1, pts.upsert_points(self.result.read(), fresh))
+        self.result.write(batch_id + 1, pts.upsert_points(self.result.read(below=batch_id + 1), fresh))
 
 
 def stream_signed_detection_upsert(spark: SparkSession, folder: str, work: str) -> DataFrame:
