@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 
 from spikesift.operators.series import numbered
 from spikesift.plans.detect import detect_cascade
+from spikesift.session import staged
 from spikesift.sources.results import ANOMALIES, LEDGER, ResultStore, to_stored_anomalies, with_defaults, time_literal
 from spikesift.sources.tables import DETECTED_ANOMALIES_SCHEMA
 
+# A list of detector ids is broadcast up to this many entries (about 8 MB).
+IDS_BROADCAST_ROWS = 1_000_000
+
 
 def ledger_watermark(ledger: DataFrame) -> F.Column:
     """The highest booked detector id as a scalar subquery; NULL when only total rows (or none) exist."""
@@ -60,20 +64,23 @@ def _empty_findings(spark) -> DataFrame:
     return spark.createDataFrame([], DETECTED_ANOMALIES_SCHEMA)
 
 
-def run_batch(readings: DataFrame, store: ResultStore, limit: int | None = 300, fail_between_writes: bool = False, **cascade) -> BatchResult:
+def run_batch(
+    readings: DataFrame, store: ResultStore, limit: int | None = 300, fail_between_writes: bool = False, ids: DataFrame | None = None, **cascade
+) -> BatchResult:
     """Runs the cascade on the next batch of pending detectors and books it in the store.
 
     Writes the batch's findings to an anomalies segment named after the highest id booked so far, which
     only a finished batch changes, so another attempt replaces its rows whatever ids have arrived since.
-    Findings that a merge has stored for the batch's detectors meanwhile are replaced too. It then writes one ledger row per batch detector (NULL duration, also for
-    detectors without findings) and one total row with the run's wall time, all with one insert time.
-    With nothing pending, nothing is written. ``fail_between_writes`` stops the run after the first
-    write, as an interrupted run would.
+    Findings that a merge has stored for the batch's detectors meanwhile are replaced too. It then writes
+    one ledger row per batch detector (NULL duration, also for detectors without findings) and one total
+    row with the run's wall time, all with one insert time. With nothing pending, nothing is written.
+    ``ids`` is a list of the readings' detectors, if there is one already. ``fail_between_writes`` stops
+    the run after the first write, as an interrupted run would.
     """
     started = time.time()
     spark = readings.sparkSession
     ledger = store.ledger()
-    batch = next_batch(pending_detectors(readings, ledger), limit)
+    batch = next_batch(pending_detectors(readings if ids is None else ids, ledger), limit)
     bounds = batch.agg(F.min("detector_id"), F.max("detector_id"), F.count(F.lit(1))).first()
     first_id, last_id, n = bounds[0], bounds[1], bounds[2]
     if not n:
@@ -110,14 +117,16 @@ def run_batch(readings: DataFrame, store: ResultStore, limit: int | None = 300,
 def run_all_batches(readings: DataFrame, store: ResultStore, limit: int = 300, max_rounds: int | None = None, **cascade) -> DataFrame:
     """Runs batches one after another until no detector is pending; returns every appended row.
 
-    Each round covers at most ``limit`` detectors, all above those of the round before. The ledger
+    Each round covers at most ``limit`` detectors, all above those of the round before. The pending ids
+    are listed once, and each round reads only its own detectors' readings. The ledger
     is the only progress record, so a run stopped after any round continues from the next batch.
     """
     spark = readings.sparkSession
+    ids = staged(pending_detectors(readings, store.ledger()), "pending-detectors")
     paths = []
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
-        r = run_batch(readings, store, limit, **cascade)
+        r = run_batch(readings, store, limit, ids=ids, **cascade)
         if r.detectors == 0:
             break
         rounds += 1
@@ -147,12 +156,12 @@ def refresh_changed_detectors(readings: DataFrame, store: ResultStore, **cascade
     """
     started = time.time()
     spark = readings.sparkSession
-    stale = stale_detectors(readings, store.ledger())
+    stale = staged(stale_detectors(readings, store.ledger()), "stale-detectors")
     n = stale.count()
     if n == 0:
         return _empty_findings(spark)
     insert_dt = store.run_time()
-    chosen = readings.join(stale, "detector_id", "left_semi")
+    chosen = readings.join(F.broadcast(stale) if n <= IDS_BROADCAST_ROWS else stale, "detector_id", "left_semi")
     fresh = to_stored_anomalies(detect_cascade(chosen, **cascade), insert_dt)
     kept = store.booked_anomalies().join(
         stale.select(F.col("detector_id").alias("checked_detector_id")), "checked_detector_id", "left_anti"

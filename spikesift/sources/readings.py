@@ -44,21 +44,23 @@ def project_readings(df: DataFrame, key: str = "detector_id", time: str = "start
 
 def scan_readings(
     spark: SparkSession,
-    path: str,
+    path: str | None,
     key: str = "detector_id",
     time: str = "starttime",
     value: str = "count",
     fmt: str = "parquet",
+    schema: T.StructType | str | None = None,
     **options,
 ) -> DataFrame:
     """Reads a readings source and projects it to (detector_id, starttime, count).
 
-    The source's own schema (the Parquet footer) is checked against the declared target types
-    before any row is read; a missing column, or one whose type would not convert without loss,
-    raises SourceSchemaError. Only the three columns are read, so the scan prunes the rest.
+    The source's own schema (such as the Parquet footer) is checked against the target types before any
+    row is read; a missing column, or one whose type would not convert without loss, raises
+    SourceSchemaError. Text formats such as CSV have no types of their own: ``schema`` declares all of their
+    columns, and a value that doesn't fit fails the read unless ``mode`` says otherwise. A source without
+    a path, such as a database read by JDBC, takes None. Only the three columns are read.
     """
-    reader = spark.read.format(fmt).options(**options)
-    declared = reader.load(path).schema
-    check_reading_columns(declared, key, time, value)
-    schema = T.StructType([T.StructField(n, declared[n].dataType) for n in (key, time, value)])
-    return project_readings(spark.read.format(fmt).options(**options).schema(schema).load(path), key, time, value)
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema).option("mode", "FAILFAST")
+    return project_readings(reader.options(**options).load(path), key, time, value)

@@ -9,18 +9,19 @@ Every job reads its table as a file stream and handles each micro-batch in ``for
 * Results are then brought up to date:
   - Latest-wins point ingest needs no state at all. The newest point per key is a maximum, so each
     batch writes its own deduplicated points and the store is read as the maximum over the segments.
-  - Detectors whose verdicts depend on a whole series (the cascade's statistics cover the full
-    history; a late reading changes its neighbours' lags) are recomputed for the detectors that
-    received rows in the batch, over their logged history. Results are written as a new version:
-    the untouched detectors' rows are copied and the recomputed ones replaced, so readers never see
-    a half-written version.
+  - Verdicts that depend on a whole series (the cascade's statistics cover the full history; a late
+    reading changes its neighbours' lags) are recomputed over the logged history. Log and result are
+    kept in parts by a hash of the detector, and only the parts that received rows are read and
+    written. Each batch publishes a new version that points to older ones for all other parts, so
+    readers never see a half-written version.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +29,10 @@ from spikesift.plans import detect, reports
 from spikesift.sources import points as pts
 from spikesift.sources.tables import ANOMALY_POINTS_SCHEMA, SENSOR_POINTS_SCHEMA, TRAFFIC_SCHEMA
 
+# Parts of a stream's log and result. A stream keeps the number it started with.
+PARTS = 64
+PART = "part"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -75,12 +80,8 @@ class VersionedResult:
         fs, p = _fs(self.spark, self.root)
         if not fs.exists(p):
             return None
-        done = [
-            int(st.getPath().getName()[1:])
-            for st in fs.listStatus(p)
-            if st.getPath().getName().startswith("v") and _exists(self.spark, f"{st.getPath().toString()}/{self.MARKER}")
-        ]
-        return max((n for n in done if below is None or n < below), default=None)
+        found = sorted((int(name[1:]) for st in fs.listStatus(p) if (name := st.getPath().getName()).startswith("v")), reverse=True)
+        return next((n for n in found if (below is None or n < below) and _exists(self.spark, f"{self.version_path(n)}/{self.MARKER}")), None)
 
     def read(self, below: int | None = None) -> DataFrame:
         n = self.current(below)
@@ -93,8 +94,77 @@ class VersionedResult:
         _touch(self.spark, f"{self.version_path(n)}/{self.MARKER}")
 
 
+def part_of(key: Column) -> Column:
+    """The part that holds a detector; a number and its text are in the same one."""
+    return F.pmod(F.xxhash64(key.cast("string")), F.lit(PARTS)).cast("int")
+
+
+def _write_parts(rows: DataFrame, key: Column, path: str) -> list[int]:
+    """Writes rows in parts by detector, a busy part in several files; returns the parts that have rows."""
+    dealt = rows.withColumn(PART, part_of(key)).hint("rebalance", F.col(PART))
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PART).parquet(path)
+    fs, p = _fs(rows.sparkSession, path)
+    return [int(name[len(PART) + 1 :]) for st in fs.listStatus(p) if (name := st.getPath().getName()).startswith(f"{PART}=")]
+
+
+class PartedResult(VersionedResult):
+    """A versioned result in parts by detector.
+
+    A version holds the parts that its batch touched. Its marker names, for every part with rows, the
+    version where they are, so a batch copies nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str = "detector_id"):
+        super().__init__(spark, root, schema)
+        self.key = key
+
+    def parts(self, below: int | None = None) -> dict[int, int]:
+        """The version with the current rows of each part."""
+        n = self.current(below)
+        if n is None:
+            return {}
+        fs, p = _fs(self.spark, f"{self.version_path(n)}/{self.MARKER}")
+        stream = fs.open(p)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return {int(part): version for part, version in json.loads(text).items()}
+
+    def read(self, below: int | None = None, only: list[int] | None = None) -> DataFrame:
+        """The current rows of all parts, or of the parts ``only``."""
+        paths = [f"{self.version_path(v)}/{PART}={k}" for k, v in self.parts(below).items() if only is None or k in only]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def replace(self, n: int, touched: list[int], rows: DataFrame) -> None:
+        """Publishes version ``n``, with ``rows`` in place of all that the ``touched`` parts held."""
+        held = {k: v for k, v in self.parts(below=n).items() if k not in touched}
+        written = _write_parts(rows.select(*self.schema.fieldNames()), F.col(self.key), self.version_path(n))
+        fs, p = _fs(self.spark, f"{self.version_path(n)}/{self.MARKER}")
+        stream = fs.create(p, True)
+        stream.write(bytearray(json.dumps(held | dict.fromkeys(written, n)), "utf-8"))
+        stream.close()
+
+
+class PartedLog:
+    """Everything a stream received, a segment per micro-batch, in parts by detector."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: Column):
+        self.spark, self.root, self.schema, self.key = spark, root, schema, key
+
+    def add(self, batch: DataFrame, batch_id: int) -> list[int]:
+        """Logs a micro-batch, in place of an earlier attempt at it; returns the parts it touches."""
+        return _write_parts(batch, self.key, f"{self.root}/batch-{batch_id:012d}")
+
+    def history(self, parts: list[int]) -> DataFrame:
+        """All rows so far of some parts."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch-*/{PART}={{{','.join(map(str, parts))}}}")
+
+
 class RecomputeAffected:
-    """foreachBatch handler: log the batch, recompute the touched keys, publish a new result version.
+    """foreachBatch handler: log the batch, recompute the touched parts, publish a new result version.
 
     A stream stopped after publishing replays the batch. It then starts again from the version before
     the batch's own, so the version being written is never the one being read.
@@ -108,25 +178,16 @@ class RecomputeAffected:
         compute: Callable[[DataFrame], DataFrame],
         result_schema: T.StructType,
         key: str = "detector_id",
-        result_key: str | None = None,
     ):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.input_schema, self.compute, self.key = input_schema, compute, key
-        self.result_key = result_key or key
-        self.result = VersionedResult(spark, f"{self.root}/result", result_schema)
-
-    def log(self) -> DataFrame:
-        if not _exists(self.spark, f"{self.root}/log"):
-            return self.spark.createDataFrame([], self.input_schema)
-        return self.spark.read.schema(self.input_schema).parquet(f"{self.root}/log/batch-*")
+        root = root.rstrip("/")
+        self.compute = compute
+        self.log = PartedLog(spark, f"{root}/log", input_schema, F.col(key))
+        self.result = PartedResult(spark, f"{root}/result", result_schema, key)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.root}/log/batch-{batch_id:012d}")
-        touched = batch.select(F.col(self.key).alias(self.result_key)).distinct()
-        history = self.log().join(touched.withColumnRenamed(self.result_key, self.key), self.key, "left_semi")
-        fresh = self.compute(history)
-        kept = self.result.read(below=batch_id).join(touched, self.result_key, "left_anti")
-        self.result.write(batch_id, kept.unionByName(fresh.select(*self.result.schema.fieldNames())))
+        touched = self.log.add(batch, batch_id)
+        if touched:
+            self.result.replace(batch_id, touched, self.compute(self.log.history(touched)))
 
 
 def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -252,23 +313,21 @@ def compact_point_store(spark: SparkSession, folder: str, work: str) -> DataFram
 
 
 class SignedUpsert:
-    """foreachBatch handler: recompute signed-change findings of touched tags, upsert them as a new version."""
+    """foreachBatch handler: recompute signed-change findings of the touched parts, upsert them as a new version."""
 
     def __init__(self, spark: SparkSession, root: str, stored: DataFrame):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.result = VersionedResult(spark, f"{self.root}/anomaly_points", ANOMALY_POINTS_SCHEMA)
+        root = root.rstrip("/")
+        self.log = PartedLog(spark, f"{root}/log", SENSOR_POINTS_SCHEMA, F.col("tags").getItem("detector_id"))
+        self.result = PartedResult(spark, f"{root}/anomaly_points", ANOMALY_POINTS_SCHEMA)
         if self.result.current() is None:
-            self.result.write(0, stored)
+            self.result.replace(0, [], stored)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.root}/log/batch-{batch_id:012d}")
-        log = self.spark.read.schema(SENSOR_POINTS_SCHEMA).parquet(f"{self.root}/log/batch-*")
-        touched = detect.accepted_points(batch).select("detector_id").distinct()
-        history = log.join(
-            touched.withColumnRenamed("detector_id", "_tag"), F.col("tags").getItem("detector_id") == F.col("_tag"), "left_semi"
-        )
-        fresh = detect.detect_signed_points(history)
-        self.result.write(batch_id + 1, pts.upsert_points(self.result.read(below=batch_id + 1), fresh))
+        touched = self.log.add(batch, batch_id)
+        if touched:
+            fresh = detect.detect_signed_points(self.log.history(touched))
+            stored = self.result.read(below=batch_id + 1, only=touched)
+            self.result.replace(batch_id + 1, touched, pts.upsert_points(stored, fresh))
 
 
 def stream_signed_detection_upsert(spark: SparkSession, folder: str, work: str) -> DataFrame:

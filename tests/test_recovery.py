@@ -47,6 +47,18 @@ def test_replayed_micro_batch_gives_the_same_result(spark, compute):
     assert rows_of(handler.result.read()) == rows_of(want.select(*schema.fieldNames()))
 
 
+def test_micro_batch_writes_only_its_own_parts(spark):
+    r = five_detectors(spark)
+    handler = continuous.RecomputeAffected(spark, fresh_dir(spark, "test-parts"), TRAFFIC_SCHEMA, detect.detect_rise, detect.detect_rise(r).schema)
+    handler(r, 0)
+    before = handler.result.parts()
+    handler(r.where("detector_id = 3"), 1)
+    after = handler.result.parts()
+    assert len(before) > 1 and set(before.values()) == {0}
+    assert [k for k in after if after[k] == 1] == [r.where("detector_id = 3").select(continuous.part_of(F.col("detector_id"))).first()[0]]
+    assert handler.result.read().where("detector_id != 3").count() == detect.detect_rise(r.where("detector_id != 3")).count()
+
+
 def test_replayed_upsert_gives_the_same_result(spark):
     points = [("traffic", {"detector_id": "7"}, T0 + dt.timedelta(seconds=90 * i), (50 if i == 30 else i % 2, None), LOADED) for i in range(60)]
     points = spark.createDataFrame(points, SENSOR_POINTS_SCHEMA)

@@ -179,3 +179,15 @@ def test_migrate_replaces_only_its_target(spark, sf001):
     again = pts.migrate_to_point_store(t, f"{base}/store", 1, 1)
     assert [r[0] for r in again.select("detector_id").distinct().collect()] == ["1"]
     assert again.count() == n_one
+
+
+def test_csv_readings_with_declared_types(spark):
+    folder = fresh_dir(spark, "test-csv")
+    lines = ["sensor,note,starttime,count", "7,x,2020-01-01 00:01:30,5", "8,,2020-01-01 00:03:00,"]
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(folder)
+    columns = "sensor long, note string, starttime timestamp_ntz, count short"
+    got = scan_readings(spark, folder, key="sensor", fmt="csv", schema=columns, header=True)
+    assert [tuple(r) for r in got.orderBy("detector_id").collect()] == [(7, T0 + dt.timedelta(seconds=90), 5), (8, T0 + dt.timedelta(seconds=180), None)]
+    wrong = scan_readings(spark, folder, key="sensor", fmt="csv", schema=columns)
+    with pytest.raises(Exception, match="MALFORMED"):
+        wrong.collect()
