@@ -2,8 +2,9 @@
 
 On the unit sphere a least cosine is a greatest distance. Pivots cut the sphere into cells, each vector's home
 being that of its nearest pivot. By the triangle inequality a vector can only have links into another
-cell if it lies close to the border between the two, and then it is copied there as a guest. After that every
-cell is joined by itself, and each vector finds all its links at home.
+cell if it lies close to the border between the two, and then it is copied there as a guest. Between two cells
+guests go one way only. After that every cell is joined by itself, and each link is found in one cell and
+counted for both its ends.
 """
 
 from __future__ import annotations
@@ -75,6 +76,9 @@ def _cells(batches: Iterator[pa.RecordBatch], centres: list[np.ndarray], reach:
             apart = np.sqrt(np.maximum(0, 2 - 2 * p @ p.T))
             # Twice the distance between the pivots times that from x to the border between their cells.
             near = square - square[np.arange(len(x)), home][:, None] <= 2 * reach * apart[home] + 1e-9
+            # Of two cells, one takes guests from the other: the lower if their numbers add up to an even one, else the higher.
+            cells = np.arange(len(p))
+            near &= (cells < home[:, None]) == ((cells + home[:, None]) % 2 == 0)
             near[np.arange(len(x)), home] = True
             row, cell = np.nonzero(near)
             take = pa.array(row)
@@ -83,7 +87,7 @@ def _cells(batches: Iterator[pa.RecordBatch], centres: list[np.ndarray], reach:
 
 
 def _links(rows: pa.Table, at: np.ndarray, cosine: float) -> Iterator[pa.RecordBatch]:
-    """How many links each vector at home has in a group (rows with a = b), and a forest of the links."""
+    """How many links each vector has in a group (rows with a = b), and a forest of the links. Guests don't link with each other."""
     ids, copies, home, block, blocks, part = (rows[c].to_numpy() for c in ("item", "copies", "home", "block", "blocks", "part"))
     vectors = rows["vector"]
     edges = [np.zeros((2, 0), np.int64)]
@@ -99,7 +103,9 @@ def _links(rows: pa.Table, at: np.ndarray, cosine: float) -> Iterator[pa.RecordB
             own = block[i:j]
             counted = np.where(own[mine] == low, (low + 1) % k == high, (high + 1) % k == low)
             linked &= (own[mine][:, None] != own) | counted[:, None]
-        counts[i + mine] = linked @ copies[i:j]
+        counts[i + mine] += linked @ copies[i:j]
+        guest = np.flatnonzero(home[i:j] == 0)
+        counts[i + guest] += copies[i + mine] @ linked[:, guest]
         a, b = np.nonzero(linked)
         edges.append(np.array(forest(ids[i + mine[a]], ids[i + b])))
     a, b = forest(*np.concatenate(edges, axis=1))
