@@ -16,7 +16,8 @@ from spikesift.llm.near_dups import near_duplicates
 from spikesift.llm.packing import pack_documents
 from spikesift.llm.passages import remove_repeated_passages
 from spikesift.llm.quality_rules import judge_quality
-from spikesift.llm.tables import corpus_table, staged
+from spikesift.llm.tables import corpus_table
+from spikesift.session import staged
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 

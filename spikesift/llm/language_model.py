@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikesift.llm.classify import fold
-from spikesift.llm.tables import batch, corpus_table, in_groups, staged
+from spikesift.llm.tables import batch, corpus_table, in_groups
 from spikesift.llm.text import Block, U, blocks, mix
+from spikesift.session import staged
 
 CLASSES = 512
 ENDINGS = 128

@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikesift.llm.tables import batch, corpus_table, in_groups, staged, wider
+from spikesift.llm.tables import batch, corpus_table, in_groups, wider
 from spikesift.llm.text import Block, U, blocks, mix, row_of
+from spikesift.session import staged
 
 SHARD_LINES = 250_000
 SALT_DOCS = 10_000

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikesift.llm.graph import components, forest, in_blocks
-from spikesift.llm.tables import batch, corpus_table, in_groups, lists, packed, staged
+from spikesift.llm.tables import batch, corpus_table, in_groups, lists, packed
 from spikesift.llm.text import Block, U, blocks, mix, row_of
+from spikesift.session import staged
 
 SHINGLE = 5
 BANDS, BAND_ROWS = 24, 5

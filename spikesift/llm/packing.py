@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spikesift.llm.tables import batch, corpus_table, staged
+from spikesift.llm.tables import batch, corpus_table
 from spikesift.llm.text import blocks, row_of
 from spikesift.llm.tokens import coder, tokenizer_path
+from spikesift.session import staged
 
 CAPACITY = 2048
 END = 0

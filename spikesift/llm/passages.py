@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikesift.llm.graph import in_blocks
-from spikesift.llm.tables import batch, corpus_table, in_groups, packed, staged, wider
+from spikesift.llm.tables import batch, corpus_table, in_groups, packed, wider
 from spikesift.llm.text import Block, U, blocks
+from spikesift.session import staged
 
 LENGTH = 50
 ANCHOR = 16

@@ -9,24 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from spikesift.session import fresh_dir
-
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Reads the corpus table ``name`` of a folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """Writes the rows to a new table in the cluster's shared folder and reads them back.
-
-    This cuts the lineage: a lost executor costs a reread of the table and not the work behind it.
-    """
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def in_groups(df: DataFrame, keys: list[str], f: Callable[[pa.Table, np.ndarray], Iterator[pa.RecordBatch]], schema: str, order: list[str] | None = None) -> DataFrame:
     """Runs ``f(rows, offsets)`` on batches of whole groups: rows with equal ``keys`` come together.
 

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikesift.llm.graph import components, forest, in_blocks
-from spikesift.llm.tables import batch, corpus_table, in_groups, packed, staged
+from spikesift.llm.tables import batch, corpus_table, in_groups, packed
+from spikesift.session import staged
 
 CELL_ROWS = 1000
 MOST_PIVOTS = 512

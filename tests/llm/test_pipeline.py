@@ -7,7 +7,8 @@ import os
 import pytest
 
 import corpus_pipeline
-from spikesift.llm.tables import corpus_table, staged
+from spikesift.llm.tables import corpus_table
+from spikesift.session import staged
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.001"])
