@@ -138,24 +138,28 @@ def tokenizer_path(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
-def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
+def encode_texts(docs: DataFrame, path: str | None = None, decode: bool = False) -> DataFrame:
     """Adds ``ids``, the token ids of ``text`` without special tokens, to the columns of ``docs``; drops ``text``.
 
     ``path`` names the tokenizer's file, which every executor can read; by default the word-level
     vocabulary in the folder TOKENIZER_DIR. A null, empty or blank text has no ids. An ``ids`` column of
-    ``docs`` is replaced; all other columns, null or not, and repeated rows are kept as they are.
+    ``docs`` is replaced; all other columns, null or not, and repeated rows are kept as they are. ``decode``
+    also adds ``decoded``, as ``decode_ids`` does, in the same Python workers: a second set of them would
+    take as much memory again.
     """
     path = tokenizer_path(path)
-    docs = docs.drop("ids")
+    more = ["ids", "decoded"] if decode else ["ids"]
+    docs = docs.drop(*more)
     names = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for block in blocks(rows["text"]):
                 part = rows.slice(block.first, block.rows)
-                yield pa.RecordBatch.from_arrays([*(part[c] for c in names), lists(*coder(path).encode(block))], names=[*names, "ids"])
+                ids = lists(*coder(path).encode(block))
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in names), ids, *([decoded(ids, path)] if decode else [])], names=[*names, *more])
 
-    return docs.mapInArrow(run, wider(docs.select(*names), "ids array<int>"))
+    return docs.mapInArrow(run, wider(docs.select(*names), "ids array<int>" + ", decoded string" * decode))
 
 
 def decode_ids(tokens: DataFrame, path: str | None = None) -> DataFrame:
@@ -193,6 +197,6 @@ def joined(ids: pa.Array, names: pa.Array) -> pa.Array:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document of the corpus: its number of tokens, and digests of its ids and of the text they decode to."""
-    tokens = decode_ids(encode_texts(corpus_table(spark, folder, "documents").select("doc_id", "text")))
+    tokens = encode_texts(corpus_table(spark, folder, "documents").select("doc_id", "text"), decode=True)
     digest = lambda c: F.sha2(c.cast("binary"), 256)
     return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"), digest(F.col("decoded")).alias("decoded_sha256"))

@@ -44,3 +44,10 @@ def test_empty_table_and_repeated_rows(spark):
     assert encode_texts(spark.createDataFrame([], schema)).count() == 0
     out = decode_ids(encode_texts(spark.createDataFrame([(None, "A b"), (1, None), (1, None)], schema))).collect()
     assert sorted((str(r.doc_id), len(r.ids), r.decoded) for r in out) == [("1", 0, ""), ("1", 0, ""), ("None", 2, "a</w> b</w>")]
+
+
+def test_decoding_with_the_ids_gives_the_same(spark):
+    df = spark.createDataFrame([(i, t, "old") for i, t in enumerate([*ODD, None, "", " \n"])], "doc_id long, text string, decoded string")
+    once = encode_texts(df, decode=True)
+    assert once.columns == ["doc_id", "ids", "decoded"]
+    assert sorted(once.collect()) == sorted(decode_ids(encode_texts(df)).select(*once.columns).collect())
