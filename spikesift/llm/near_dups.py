@@ -56,7 +56,7 @@ def shingle_sets(block: Block) -> tuple[np.ndarray, np.ndarray]:
         rest[has] += h[at[short[has]] + k] * _place[k]
     rows = np.concatenate([row[begin], short]).astype(np.uint64)
     found = np.unique((rows << U(52)) | (mix(np.concatenate([value, rest])) >> U(12)))
-    return found & U(2**52 - 1), np.searchsorted(found, np.arange(block.rows + 1).astype(np.uint64) << U(52))
+    return found & U(2**52 - 1), np.searchsorted(found >> U(52), np.arange(block.rows + 1, dtype=np.uint64))
 
 
 def sketch(sets: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:

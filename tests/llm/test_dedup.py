@@ -102,6 +102,13 @@ def test_near_duplicate_groups(docs, monkeypatch, block):
     assert len(set(want.values())) < len(want) - 20
 
 
+def test_many_short_texts_in_one_partition(spark):
+    rows = [(i, f"word{i // 2}" if i // 2 % 3 else "") for i in range(9000)]
+    out = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    want = {(i, int(t != ""), i - i % 2 if t else i) for i, t in rows}
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in out} == want
+
+
 @pytest.mark.parametrize("operator", [dedup_lines, near_duplicates, remove_repeated_passages])
 def test_empty_tables_and_rows_without_id(spark, operator):
     schema = "doc_id long, text string, n_lines string, component long, a int, n int"
