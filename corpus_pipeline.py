@@ -40,8 +40,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leaves one document of each group of near duplicates."""
-    copies = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
+    """Leaves one document of each group linked by four fifths of shared word shingles or more."""
+    copies = near_duplicates(docs, similarity=80).where("NOT kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -24,3 +24,11 @@ def test_stages(spark, folder):
     packed = corpus_pipeline.run(spark, folder)
     assert packed.select("doc_id").distinct().count() == left[3]
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 2048").count() == 0
+
+
+def test_one_of_two_documents_with_four_fifths_in_common_stays(spark):
+    text = lambda own, name: " ".join([f"w{i}" for i in range(54 - own)] + [f"{name}{i}" for i in range(own)])
+    # Of 50 shingles each, the second text shares 45 with the first (0.82 of all), the third 43 (0.75).
+    docs = spark.createDataFrame([(1, text(0, "")), (2, text(5, "b")), (3, text(7, "c"))], "doc_id long, text string")
+    left = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert {r.doc_id for r in left.collect()} == {1, 3}
