@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spikesift.llm.graph import in_blocks
 from spikesift.llm.tables import batch, corpus_table, in_groups, packed, wider
-from spikesift.llm.text import Block, U, blocks
+from spikesift.llm.text import Block, U, blocks, mix
 from spikesift.session import staged
 
 LENGTH = 50
@@ -48,7 +48,8 @@ def anchors(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     if n < LENGTH:
         return none, none, none.view(np.uint64), none.view(np.uint64)
     at = np.arange(n - ANCHOR + 1)
-    h = block.hashes(at, at + ANCHOR, fold=False) | U(1)
+    eight = np.ndarray(n - 7, "<u8", np.ascontiguousarray(block.data), strides=(1,))  # the eight bytes from each position on
+    h = mix(mix(eight[:-8]) + eight[8:]) | U(1)
     least = slide(h, REACH + 1, np.minimum)
     end = np.repeat(block.offsets[1:], np.diff(block.offsets))[: least.size]
     around = np.zeros(least.size + 2 * REACH, np.uint64)
@@ -60,7 +61,10 @@ def anchors(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
 
 
 def suffix_array(texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorts all suffixes of the rows of a byte array; returns their order and the eight bytes at each position."""
+    """Sorts all suffixes of the rows of a byte array; returns their order and the eight bytes at each position.
+
+    Rows count as going on with PAD forever; suffixes that are equal then keep the order of their places.
+    """
     n, width = texts.shape
     wide = np.concatenate([texts, np.full((n, 8), PAD, np.uint8)], axis=1).astype(np.uint64)
     head = np.zeros((n, width), np.uint64)
@@ -81,7 +85,9 @@ def suffix_array(texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if depth >= width or not places.size:
             return order, head
         tied = order[places]
-        on = np.where(column[tied] + depth < width, rank[np.minimum(tied + depth, rank.size - 1)], rank.size)
+        # Nothing sorts after PAD, so a suffix of PAD alone, if there is one, is among the last.
+        end = first[-1] if (texts[:, -1] == PAD).any() else rank.size
+        on = np.where(column[tied] + depth < width, rank[np.minimum(tied + depth, rank.size - 1)], end)
         key = rank[tied] * (rank.size + 1) + on
         again = np.argsort(key, kind="stable")
         order[places] = tied[again]

@@ -1,8 +1,9 @@
 """Whole Arrow string columns as numpy arrays: words, lines and their hashes without a loop per row.
 
-A block of texts is one byte array with row offsets. A polynomial prefix hash over the bytes gives the
-hash of any span (word, line, n-gram) from two of its entries, so the cost of hashing follows the bytes
-read and not the number of spans.
+A block of texts is one byte array with row offsets. Polynomial prefix sums over the bytes give the hash of
+any span (word, line, n-gram) from two of their entries, so the cost of hashing follows the bytes read and
+not the number of spans. Sums are taken modulo a prime: modulo a power of two, some strings of two letters
+would have equal hashes whatever the base.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 U = np.uint64
-BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
+PRIME = 2**31 - 1
+BASES = ((1_318_526_743, 562_914_371), (1_936_184_503, 871_443_229))
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 9, 10, 11, 12, 13]] = True
 BLOCK_BYTES = 1 << 20
 BLOCK_ROWS = 4096
 
-_letters = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * U(2) + U(1)
+_letters = np.arange(1, 257, dtype=np.uint64)
 _folded = _letters.copy()
 _folded[65:91] = _letters[97:123]
 _powers: dict[int, np.ndarray] = {}
@@ -33,13 +35,22 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> U(32))
 
 
+def residue(x: np.ndarray) -> np.ndarray:
+    """x modulo PRIME, for 64-bit x: bits above the 31st count as much as those 31 places below."""
+    for _ in range(2):
+        high = x >> U(31)
+        x = x & U(PRIME)
+        x += high
+    return np.minimum(x, x - U(PRIME))  # below PRIME the difference wraps around
+
+
 def powers(base: int, n: int) -> np.ndarray:
-    """base**i modulo 2**64 for i < n; kept for the next call."""
-    have = _powers.get(base)
-    if have is None or have.size < n:
-        have = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
-        have[0] = 1
-        have = _powers[base] = np.cumprod(have)
+    """base**i modulo PRIME for i < n; kept for the next call."""
+    have = _powers.get(base, np.ones(1, np.uint64))
+    if have.size < n:
+        while have.size < max(n, BLOCK_BYTES + 1):
+            have = np.concatenate([have, residue(have * U(pow(base, have.size, PRIME)))])
+        _powers[base] = have
     return have[:n]
 
 
@@ -49,7 +60,7 @@ class Block:
     def __init__(self, data: np.ndarray, offsets: np.ndarray, first: int = 0):
         self.data, self.offsets, self.first = data, offsets, first
         self.rows = offsets.size - 1
-        self._sums: dict[tuple[bool, int], np.ndarray] = {}
+        self._sums: dict[tuple[bool, int], list[np.ndarray]] = {}
 
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and end of every run of bytes that are not white space, and each row's offsets into them."""
@@ -82,13 +93,20 @@ class Block:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray, fold: bool = True, which: int = 0) -> np.ndarray:
         """64-bit hash of each span; ``fold`` hashes A-Z as a-z; ``which`` picks one of two hash functions."""
-        base = BASES[which]
-        if (sums := self._sums.get((fold, which))) is None:
-            sums = np.zeros(self.data.size + 1, np.uint64)
-            np.cumsum((_folded if fold else _letters)[self.data] * powers(base, self.data.size), out=sums[1:])
-            self._sums[fold, which] = sums
-        back = powers(pow(base, -1, 2**64), self.data.size + 1)
-        return mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64) * U(BASES[1 - which]))
+        size = self.data.size
+        if (fold, which) not in self._sums:
+            letters = (_folded if fold else _letters)[self.data]
+            self._sums[fold, which] = [np.zeros(size + 1, np.uint64) for _ in BASES[which]]
+            for base, sums in zip(BASES[which], self._sums[fold, which], strict=True):
+                terms = letters * powers(base, size)
+                # A term has 39 bits at most, so the sum of a longer text's could pass 64.
+                np.cumsum(terms if size < 1 << 25 else residue(terms), out=sums[1:])
+        out = (ends - starts).astype(np.uint64)
+        for base, sums in zip(BASES[which], self._sums[fold, which], strict=True):
+            span = residue(sums[ends] - sums[starts])
+            span *= powers(pow(base, -1, PRIME), size + 1)[starts]
+            out = mix((out << U(31)) ^ (out >> U(33)) ^ residue(span))
+        return out
 
     def points(self) -> np.ndarray:
         """Number of code points that begin before each byte position."""

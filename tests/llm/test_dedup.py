@@ -64,6 +64,18 @@ def test_repeated_lines_stay_only_in_the_last_document(docs):
     assert sum(x[1] for x in want.values()) > 50
 
 
+def alike(n: int, a: str, b: str) -> str:
+    """Half of a made-up pair of 2**n letters: the pair's polynomial hashes modulo 2**64 are equal for any base."""
+    return a if n == 0 else alike(n - 1, a, b) + alike(n - 1, b, a)
+
+
+def test_lines_made_to_collide_are_told_apart(spark):
+    rows = [(i, alike(11, *("ab" if i < 3 else "ba"))) for i in range(6)]
+    out = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.n_dropped for r in out] == [0] * 6
+    assert {r.n_dropped for r in dedup_lines(spark.createDataFrame([(i, rows[0][1]) for i in range(6)], "doc_id long, text string")).collect() if r.doc_id < 5} == {1}
+
+
 def shingles(text: str | None) -> frozenset:
     w = [x for x in re.split(r"[\x20\x09-\x0D]+", (text or "").translate(LOWER)) if x]
     return frozenset(tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))) if w else frozenset()

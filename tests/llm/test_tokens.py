@@ -9,9 +9,9 @@ from tokenizers import Tokenizer
 
 from spikesift.llm import tokens
 from spikesift.llm.tokens import decode_ids, encode_texts, tokenizer_path
-from tests.llm.test_dedup import corpus
+from tests.llm.test_dedup import alike, corpus
 
-ODD = ["don't  We'LL it's", "a\0b \0 \0\0", "<|endoftext|> x<|startoftext|>y", "é ̈ x", "漢字かな🙂🙂 ½ ²", " a b\x1c c", "1234 5.6,7", "</w> a</w>", "İSTANBUL ẞ Ǆ"]
+ODD = ["don't  We'LL it's", "a\0b \0 \0\0", "<|endoftext|> x<|startoftext|>y", "é ̈ x", "漢字かな🙂🙂 ½ ²", " a b\x1c c", "1234 5.6,7", "</w> a</w>", "İSTANBUL ẞ Ǆ", f"{alike(11, *'ab')} {alike(11, *'ba')}"]
 
 
 @pytest.mark.parametrize("slots", [1 << 20, 16])
