@@ -62,10 +62,10 @@ class Block:
         self.rows = offsets.size - 1
         self._sums: dict[tuple[bool, int], list[np.ndarray]] = {}
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start and end of every run of bytes that are not white space, and each row's offsets into them."""
+    def words(self, apart: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end of every run of bytes that are not ``apart`` (white space), and each row's offsets into them."""
         n = self.data.size
-        inside = ~SPACE[self.data]
+        inside = ~apart[self.data]
         cut = np.zeros(n + 1, bool)
         cut[self.offsets] = True
         before = np.empty(n, bool)
