@@ -2,27 +2,41 @@
 
 from __future__ import annotations
 
-import datetime
-
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = datetime.datetime(1970, 1, 1)
+EPOCH = "1970-01-01 00:00:00"
+HOUR_US = 3_600_000_000
 
 
 def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def micros_between(start, end) -> Column:
+    """end - start in microseconds (BIGINT); NULL if either side is NULL.
+
+    The difference of two times without zone is an interval, which the session's zone doesn't touch;
+    ``timestamp_diff`` would move times that daylight saving skips.
+    """
+    seconds = (col_of(end) - col_of(start)).cast("interval second").cast("decimal(20,6)")
+    return (seconds * F.lit(1_000_000)).cast("long")
+
+
 def epoch_us(ts) -> Column:
     """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ, without any time-zone shift."""
-    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), col_of(ts))
+    return micros_between(F.lit(EPOCH).cast("timestamp_ntz"), ts)
 
 
-def micros_between(start, end) -> Column:
-    """end - start in microseconds (BIGINT); NULL if either side is NULL."""
-    return F.timestamp_diff("MICROSECOND", col_of(start), col_of(end))
+def from_epoch_us(us) -> Column:
+    """The TIMESTAMP_NTZ so many microseconds after 1970-01-01."""
+    return F.timestamp_add("MICROSECOND", col_of(us), F.lit(EPOCH).cast("timestamp_ntz"))
+
+
+def clock_hour(ts) -> Column:
+    """The start of the clock hour of a TIMESTAMP_NTZ, as stored."""
+    return from_epoch_us((F.floor(epoch_us(ts) / F.lit(HOUR_US)) * F.lit(HOUR_US)).cast("long"))
 
 
 def half_even_int(x) -> Column:
@@ -92,14 +106,14 @@ def trend_r2(p1, p2, p3) -> Column:
     return F.try_divide(3.0 * (c - a) * (c - a), 2.0 * d)
 
 
-def time_text(ts) -> Column:
-    """yyyy-MM-dd HH:mm:ss, followed by the six-digit fraction of a second only when it is not zero."""
-    t = col_of(ts)
-    frac = F.date_format(t, "SSSSSS")
-    return F.concat(
-        F.date_format(t, "yyyy-MM-dd HH:mm:ss"),
-        F.when(frac != "000000", F.concat(F.lit("."), frac)).otherwise(F.lit("")),
-    )
+def time_text(ts, fraction: bool = False) -> Column:
+    """yyyy-MM-dd HH:mm:ss of a TIMESTAMP_NTZ, as stored, followed by the six-digit fraction of a second.
+
+    A fraction of zero is left out unless ``fraction`` asks for it.
+    """
+    text = col_of(ts).cast("string")
+    dot = F.instr(text, ".")
+    return F.when(dot > 0, F.rpad(text, dot + 6, F.lit("0"))).otherwise(F.concat(text, F.lit(".000000" if fraction else "")))
 
 
 def interval_words(us) -> Column:

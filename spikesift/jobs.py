@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spikesift.functions.columns import trend_fit as trend_fit_columns
 from spikesift.operators import series, stats
 from spikesift.operators.filters import select_detectors as _select
-from spikesift.plans import batch, detect, reports
+from spikesift.plans import batch, detect, recall, reports, stuck
 from spikesift.session import fresh_dir
 from spikesift.sources import points as pts
 from spikesift.sources import results
@@ -231,6 +231,31 @@ def relative_rarity_cascade(spark, root):
     return detect.detect_cascade_relative(_traffic(spark, root))
 
 
+def calibrated_multiplier_cascade(spark, root):
+    """The cascade with a fence multiplier per detector, for networks with some restless sensors."""
+    return detect.detect_cascade_calibrated(_traffic(spark, root))
+
+
+def trend_break_detection(spark, root, window=10):
+    """Sudden changes against the trend of a longer window, also after flat stretches."""
+    return detect.detect_trend_breaks(_traffic(spark, root), window)
+
+
+def stuck_counter_runs(spark, root):
+    """Stretches of an hour or more with one count: sensors to look after."""
+    return stuck.stuck_counter_runs(_traffic(spark, root))
+
+
+def spike_recall(spark, root):
+    """How many known spikes each detector finds, to choose between them."""
+    return recall.spike_recall(_traffic(spark, root))
+
+
+def unusual_hours(spark, root):
+    """Hours with far more or less traffic than usual: closures, events and failing sensors."""
+    return reports.unusual_hours(_traffic(spark, root))
+
+
 def anomaly_episodes(spark, root):
     return reports.anomaly_episodes(_traffic(spark, root))
 

@@ -25,7 +25,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikesift.functions.columns import EPOCH, epoch_us, micros_between, widened
+from spikesift.functions.columns import epoch_us, from_epoch_us, micros_between, widened
 from spikesift.spec import TRAFFIC, SeriesSpec
 
 BUCKET = "_bucket"
@@ -86,8 +86,7 @@ class Lagged:
             out[name] = e
         if self.prev_time:
             prev_us = c[self.depth]
-            carried = F.timestamp_add("MICROSECOND", prev_us, F.lit(EPOCH).cast("timestamp_ntz"))
-            out[PREV_TIME] = F.when(rn > 1, F.col("_lt")).otherwise(carried)
+            out[PREV_TIME] = F.when(rn > 1, F.col("_lt")).otherwise(from_epoch_us(prev_us))
         helper = [RN, CARRY, *[f"_l{i}" for i in range(1, self.depth + 1)]] + (["_lt"] if self.prev_time else [])
         rows = j.withColumns(out).drop(*helper)
         return self.post(rows) if self.post else rows

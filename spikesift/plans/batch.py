@@ -22,6 +22,8 @@ from spikesift.sources.tables import DETECTED_ANOMALIES_SCHEMA
 
 # A list of detector ids is broadcast up to this many entries (about 8 MB).
 IDS_BROADCAST_ROWS = 1_000_000
+# What makes two stored rows the same finding, whichever run stored them.
+FINDING = ["checked_detector_id", "measurement_start_time", "traffic_difference"]
 
 
 def ledger_watermark(ledger: DataFrame) -> F.Column:
@@ -71,7 +73,7 @@ def run_batch(
 
     Writes the batch's findings to an anomalies segment named after the highest id booked so far, which
     only a finished batch changes, so another attempt replaces its rows whatever ids have arrived since.
-    Findings that a merge has stored for the batch's detectors meanwhile are replaced too. It then writes
+    Findings that a merge has stored meanwhile stay, but for those that the batch finds too. It then writes
     one ledger row per batch detector (NULL duration, also for detectors without findings) and one total
     row with the run's wall time, all with one insert time. With nothing pending, nothing is written.
     ``ids`` is a list of the readings' detectors, if there is one already. ``fail_between_writes`` stops
@@ -89,14 +91,13 @@ def run_batch(
     # The batch is every readings id in [first_id, last_id]: the lowest pending ids above the
     # watermark leave no pending id between them. The range filter reaches the Parquet scan.
     chosen = readings.where(F.col("detector_id").between(first_id, last_id))
-    findings = to_stored_anomalies(detect_cascade(chosen, **cascade), insert_dt)
+    findings = staged(to_stored_anomalies(detect_cascade(chosen, **cascade), insert_dt), "batch-findings")
     booked = ledger.agg(F.max("checked_detector_id")).first()[0]
     seg = "batch-start" if booked is None else f"batch-after-{booked}"
     if (store.current_version(ANOMALIES) or 1) > 1:
-        own = F.coalesce(F.col("checked_detector_id").between(first_id, last_id), F.lit(False))
-        stored = store.booked_anomalies()
-        if not stored.where(own).isEmpty():
-            store.rewrite(ANOMALIES, stored.where(~own))
+        stored, again = store.booked_anomalies(), findings.select(*FINDING)
+        if not stored.join(again, FINDING, "left_semi").isEmpty():
+            store.rewrite(ANOMALIES, stored.join(again, FINDING, "left_anti"))
     path = store.write_segment(ANOMALIES, seg, findings)
     if fail_between_writes:
         raise RuntimeError("run stopped between its two writes")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spikesift.functions.columns import float32, trend_r2, widened
@@ -161,6 +161,69 @@ def detect_cascade_relative(readings: DataFrame, k: float = 1.5, per_thousand: i
     return finish_cascade(rare, spec, r2_threshold, max_gap_us, ("n", "n_changes")).drop("p1", "p2", "p3")
 
 
+def calibrated_fences(freq: DataFrame, key: list[str], per_thousand: int = 1, k: float = 1.5, step: float = 0.5) -> DataFrame:
+    """(key, q1, q3, k, upper): upper fences with the smallest multiplier that lets few enough changes through.
+
+    The multiplier is the first of ``k``, ``k + step``, ... for which at most ``per_thousand`` in a thousand of the
+    series' changes lie above the fence. Running totals from the largest change down find the smallest change
+    that the fence may stand at, and the multiplier follows from it without a search. With Q1 = Q3 it changes
+    nothing and is ``k``.
+    """
+    above = F.coalesce(F.sum("n").over(Window.partitionBy(*key).orderBy(F.desc("d")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    total = F.sum("n").over(Window.partitionBy(*key))
+    fits = freq.select(*key, "d", above.alias("_above"), total.alias("_total")).where(F.col("_above") * 1000 <= F.col("_total") * per_thousand)
+    least = fits.groupBy(*key).agg(F.min("d").alias("_least"))
+    quartiles = rounded_quartile_fences(freq, key, "d", k).select(*key, "q1", "q3").join(least, key)
+    iqr = F.col("q3") - F.col("q1")
+    # Whole numbers over a step of a half stay exact.
+    steps = F.greatest(F.lit(0), F.ceil(F.try_divide(F.col("_least") - F.col("q3") - F.lit(k) * iqr, F.lit(step) * iqr)))
+    own = F.when(iqr == 0, F.lit(k)).otherwise(F.lit(k) + F.lit(step) * steps)
+    return quartiles.select(*key, "q1", "q3", own.alias("k")).withColumn("upper", F.col("q3") + F.col("k") * (F.col("q3") - F.col("q1")))
+
+
+def detect_cascade_calibrated(readings: DataFrame, per_thousand: int = 1, max_frequency: int = 100, r2_threshold: float = 0.9, max_gap_us: int = 3 * MINUTE_US, spec: SeriesSpec = TRAFFIC) -> DataFrame:
+    """The cascade with a fence multiplier of its own for each series, so that restless ones don't flood the findings.
+
+    Rows are those of the cascade whose change is above their series' own fence, with its ``k`` and ``upper``.
+    """
+    key = list(spec.key)
+    lg = history_lagged(readings, spec)
+    freq = histogram(lg.rows, key, "d")
+    fences = calibrated_fences(freq, key, per_thousand)
+    above = lg.attach(fences).where(F.col("d") > F.col("upper"))
+    st = CascadeStages(lagged=lg, freq=freq, fences=fences, above=above, spec=spec)
+    return finish_cascade(st.rare(max_frequency), spec, r2_threshold, max_gap_us, ("k", "upper")).drop("p1", "p2", "p3")
+
+
+def expected_by_line(earlier: list[str]) -> Column:
+    """The value at a reading's own position of the least-squares line through the readings before it.
+
+    ``earlier`` names their values, the latest first. NULL if one of them is NULL.
+    """
+    n = len(earlier)
+    # The line's value one step ahead weighs the readings from the oldest, 1, to the latest, n.
+    weights = [2 * (3 * i - n - 2) for i in range(n, 0, -1)]
+    return sum((widened(c) * w for c, w in zip(earlier, weights, strict=True)), F.lit(0)) / F.lit(float(n * (n - 1)))
+
+
+def detect_trend_breaks(readings: DataFrame, window: int = 10, k: float = 1.5, max_frequency: int = 100, max_gap_us: int = 3 * MINUTE_US, spec: SeriesSpec = TRAFFIC) -> DataFrame:
+    """Unusually large and rare changes that also leave the trend of the ``window`` readings before them.
+
+    As the cascade, but a reading is held against the line through the readings before it, and passes if it is
+    further than the upper fence from the line's value at its place. So spikes after flat stretches are found too.
+    Readings with fewer earlier ones, or a NULL among these, don't pass.
+    """
+    if window < 2:
+        raise ValueError("a line needs two readings at least")
+    key = list(spec.key)
+    st = cascade_stages_from(history_lagged(readings, spec, depth=window), k)
+    rows = st.rare(max_frequency).withColumn("expected", expected_by_line([f"p{i}" for i in range(1, window + 1)]))
+    potential = F.col("elapsed_us") >= F.lit(max_gap_us)
+    return rows.where(F.abs(F.col(spec.value) - F.col("expected")) > F.col("upper")).select(
+        *key, spec.time, F.col("d").alias("diff"), "expected", F.when(potential, F.lit(True)).alias("potential"), F.when(potential, F.col("elapsed_us")).alias("gap_us")
+    )
+
+
 def detect_cascade(
     readings: DataFrame,
     k: float = 1.5,

@@ -7,7 +7,7 @@ import itertools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikesift.functions.columns import float32, interval_words, micros_between, text_or_empty, time_text, trend_r2
+from spikesift.functions.columns import clock_hour, float32, interval_words, micros_between, text_or_empty, time_text, trend_r2
 from spikesift.operators.series import PREV_TIME, history_lagged, lag_series, point_changes
 from spikesift.plans.detect import (
     MINUTE_US,
@@ -377,10 +377,31 @@ def anomaly_episodes(readings: DataFrame, apart_us: int = 3 * MINUTE_US, spec: S
 
 def hourly_chart_series(readings: DataFrame, spec: SeriesSpec = TRAFFIC) -> DataFrame:
     """Per detector and clock hour: readings, vehicles, extreme counts and how many cascade findings there were."""
-    hour = F.date_trunc("hour", F.col(spec.time)).cast("timestamp_ntz").alias("hour")
+    hour = clock_hour(spec.time).alias("hour")
     valid = F.when((F.col(spec.value) >= 0) & (F.col(spec.value) != 32767), F.col(spec.value))
     traffic = dedupe_readings(readings, spec).groupBy(*spec.key, hour).agg(
         F.count(F.lit(1)).alias("n_readings"), F.sum(valid).alias("vehicles"), F.min(valid).alias("min_count"), F.max(valid).alias("max_count")
     )
     found = detect_cascade(readings, spec=spec).groupBy(*spec.key, hour).agg(F.count(F.lit(1)).alias("n_anomalies"))
     return traffic.join(found, [*spec.key, "hour"], "left").fillna(0, ["n_anomalies"])
+
+
+def unusual_hours(readings: DataFrame, k: float = 1.5, spec: SeriesSpec = TRAFFIC) -> DataFrame:
+    """Hours whose mean count is far from what the series usually has then: (key, hour, kind, mean_count, q1, q3, n_others).
+
+    An hour is compared with the same hours of the day, on working days or on weekends, by quartile fences.
+    Repeated readings count once, and missing, negative and saturated counts not at all. ``n_others`` counts the
+    other series that are off in the same way in that hour, as they are after a closure or a holiday.
+    """
+    key = list(spec.key)
+    valid = dedupe_readings(readings, spec).where((F.col(spec.value) >= 0) & (F.col(spec.value) != 32767))
+    hours = valid.groupBy(*key, clock_hour(spec.time).alias("hour")).agg(F.avg(spec.value).alias("mean_count"))
+    hours = hours.withColumns({"_of_day": F.hour("hour"), "_weekend": F.weekday("hour") >= 5})
+    usual = [*key, "_of_day", "_weekend"]
+    quartiles = hours.groupBy(*usual).agg(F.percentile("mean_count", [0.25, 0.75]).alias("_q"))
+    rows = hours.join(quartiles, usual).withColumns({"q1": F.col("_q")[0], "q3": F.col("_q")[1]})
+    reach = F.lit(k) * (F.col("q3") - F.col("q1")) + F.lit(1e-9)
+    kind = F.when(F.col("mean_count") > F.col("q3") + reach, "high").when(F.col("mean_count") < F.col("q1") - reach, "low")
+    off = rows.withColumn("kind", kind).where(F.col("kind").isNotNull()).select(*key, "hour", "kind", "mean_count", "q1", "q3")
+    together = off.groupBy("hour", "kind").agg((F.count(F.lit(1)) - 1).alias("n_others"))
+    return off.join(together, ["hour", "kind"]).select(*off.columns, "n_others")

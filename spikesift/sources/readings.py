@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spikesift.sources.dumps import read_csv_strictly
+
 READING_TYPES = {"detector_id": T.LongType(), "starttime": T.TimestampNTZType(), "count": T.ShortType()}
 
 # Source types that convert to each target type without loss.
@@ -56,10 +58,14 @@ def scan_readings(
 
     The source's own schema (such as the Parquet footer) is checked against the target types before any
     row is read; a missing column, or one whose type would not convert without loss, raises
-    SourceSchemaError. Text formats such as CSV have no types of their own: ``schema`` declares all of their
-    columns, and a value that doesn't fit fails the read unless ``mode`` says otherwise. A source without
-    a path, such as a database read by JDBC, takes None. Only the three columns are read.
+    SourceSchemaError. Text formats have no types of their own, so ``schema`` declares them. CSV is read by
+    ``read_csv_strictly``, with or without a ``header``: columns go by name, and a line that doesn't fit
+    fails the read. A source without a path, such as a database read by JDBC, takes None. Only the three columns
+    are read.
     """
+    if fmt == "csv" and schema is not None:
+        declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return project_readings(read_csv_strictly(spark, path, declared, **{"header": False, **options}), key, time, value)
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema).option("mode", "FAILFAST")

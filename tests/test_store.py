@@ -191,3 +191,16 @@ def test_csv_readings_with_declared_types(spark):
     wrong = scan_readings(spark, folder, key="sensor", fmt="csv", schema=columns)
     with pytest.raises(Exception, match="MALFORMED"):
         wrong.collect()
+
+
+def test_batch_run_keeps_what_a_merge_has_stored(spark):
+    r = five_detectors(spark)
+    store = empty_store(spark)
+    # Made-up older findings of detectors 1 and 4, which a fresh run doesn't give.
+    old = [(d, T0 - dt.timedelta(days=400), 50, 0.5, None, None, LOADED) for d in (1, 4)]
+    store.write_segment(results.ANOMALIES, "older", spark.createDataFrame(old, DETECTED_ANOMALIES_SCHEMA))
+    batch.merge_detected_anomalies(r.where("detector_id = 1"), store)
+    before = store.anomalies().collect()
+    assert len([x for x in before if x.checked_detector_id == 4]) == 1
+    added = batch.run_batch(r.where("detector_id > 1"), store).findings.collect()
+    assert sorted(map(repr, store.anomalies().collect())) == sorted(map(repr, before + added))
