@@ -1,11 +1,14 @@
 """Scores texts with a log-bilinear neural language model trained on the corpus itself.
 
-The model predicts the class of the next word from the embeddings of the two words before it. Frequent words
-are classes of their own; the others share classes by their ending, within which a word's chance follows its
-count in the whole corpus. Training uses noise-contrastive estimation: true words against words drawn by
-frequency. A first model from a small sample starts one pass per task over the training texts, and the
-tasks' parameters are averaged. Afterwards matrix products over all pairs of context classes give the exact
-normalising sums, so scores are log-probabilities.
+The model works on two levels. It predicts the class of the next word from the embeddings of the two words before
+it, and then the word within its class. The most frequent words are classes of their own; the others share
+classes by their ending. There, each word that occurs often enough has an embedding of its own, which shifts its
+chance by the word before, so the model grows with the vocabulary; a rarer word's chance follows its count.
+
+Training uses noise-contrastive estimation: true words against words drawn by frequency. A first model from a small
+sample starts one pass per task over the training texts, and Spark averages the tasks' parameters row by row.
+Afterwards matrix products over all context classes give the exact normalising sums of both levels, so
+scores are log-probabilities.
 
 Counts of the most frequent words travel with the code; those of the long tail are joined by a shuffle.
 """
@@ -20,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikesift.llm.classify import fold
-from spikesift.llm.tables import batch, corpus_table, in_groups
+from spikesift.llm.tables import batch, corpus_table, lists
 from spikesift.llm.text import Block, U, blocks, mix
 from spikesift.session import staged
 
@@ -30,11 +33,15 @@ WIDTH = 24
 HEAD_WORDS = 1 << 18
 FLUSH_WORDS = 1 << 21
 FIRST_TEXTS = 400
+FIRST_CHARS = 20_000
+OWN_COUNT = 20
 NOISE = 64
+WORD_NOISE = 3
 STEP_TOKENS = 1024
-AVERAGES = 16
+WORD_TOKENS = 8192
 SMOOTH = 0.1
 END = np.uint64(0x5D1B0E4C9A3F7721)
+PARAMETERS = "row long, seen long, values array<float>"
 SCORES = "doc_id long, print long, word long, n long, texts long, tokens long, known long, base double, model double"
 
 
@@ -90,46 +97,96 @@ class Model:
 
 
 class Vocabulary:
-    """The frequent words' counts and classes, and the totals of the whole training corpus."""
+    """The frequent words' counts and classes, and the totals of the whole training corpus.
+
+    Words with embeddings of their own within shared classes, ``members``, are numbered class by class.
+    """
 
     def __init__(self, counts: DataFrame):
         total = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
         self.total, self.types = total["n"] or 0, total["v"]
-        head = counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).select("word", "n").toArrow()
-        words, n = head["word"].to_numpy().view(np.uint64), head["n"].to_numpy()
+        head = counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).select("word", "tail", "n").toArrow()
+        words, tails, n = head["word"].to_numpy().view(np.uint64), head["tail"].to_numpy(), head["n"].to_numpy()
         own = np.zeros(len(n), np.int64) - 1
         # The end of a text is always a class of its own, 0.
         frequent = np.flatnonzero(words != END)[: CLASSES - ENDINGS - 1]
         own[frequent] = np.arange(frequent.size) + 1
         own[words == END] = 0
-        order = np.argsort(words)
-        self.words, self.counts, self.own = words[order], n[order], own[order]
-        tail = {r["tail"]: (r["n"], r["v"]) for r in counts.where(F.col("word") != int(END.view(np.int64))).groupBy("tail").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()}
+
         frequency, mass = np.zeros(CLASSES), np.zeros(ENDINGS)
-        for k, (count, types) in tail.items():
-            frequency[CLASSES - ENDINGS + k], mass[k] = count, count + SMOOTH * types
-        self.frequency, self.mass = frequency, mass
-
-    def settle(self, frequent: dict[int, tuple[int, int]]) -> None:
-        """Takes the words with classes of their own out of their endings' classes."""
-        for word, own, n in zip(self.words, self.own, self.counts, strict=True):
-            if own >= 0:
-                self.frequency[own] = n
-                if own > 0 and (tail := frequent.get(int(word.view(np.int64)))) is not None:
-                    self.frequency[CLASSES - ENDINGS + tail[0]] -= n
-                    self.mass[tail[0]] -= n + SMOOTH
-        self.frequency = np.maximum(self.frequency, 0) + SMOOTH
-        self.mass = np.maximum(self.mass, 0) + SMOOTH  # an unknown word has a share in each
-
-    def look_up(self, words: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count (-1 outside the head) and class of each token."""
+        for r in counts.where(F.col("word") != int(END.view(np.int64))).groupBy("tail").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
+            frequency[CLASSES - ENDINGS + r["tail"]], mass[r["tail"]] = r["n"], r["n"] + SMOOTH * r["v"]
+        frequency[own[own >= 0]] = n[own >= 0]
+        np.subtract.at(frequency, CLASSES - ENDINGS + tails[frequent], n[frequent])
+        np.subtract.at(mass, tails[frequent], n[frequent] + SMOOTH)
+        self.frequency = np.maximum(frequency, 0) + SMOOTH
+
+        member = np.flatnonzero((own < 0) & (n >= OWN_COUNT))
+        member = member[np.argsort(tails[member], kind="stable")]
+        self.member_tails, self.member_counts = tails[member], n[member]
+        np.subtract.at(mass, tails[member], n[member] + SMOOTH)
+        self.rest = np.maximum(mass, 0) + SMOOTH  # an unknown word has a share in each
+        place = np.zeros(len(n), np.int64) - 1
+        place[member] = np.arange(member.size)
+        order = np.argsort(words)
+        self.words, self.counts, self.own, self.place = words[order], n[order], own[order], place[order]
+
+    def look_up(self, words: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Count (-1 outside the head), class and number among the members (or -1) of each token."""
+        shared = np.where(words == END, 0, CLASSES - ENDINGS + tails)
         if not self.words.size:
-            return np.full(words.size, -1), np.where(words == END, 0, CLASSES - ENDINGS + tails)
+            return np.full(words.size, -1), shared, np.full(words.size, -1)
         unique, which = np.unique(words, return_inverse=True)
         at = np.minimum(np.searchsorted(self.words, unique), self.words.size - 1)
         known = self.words[at] == unique
-        own = np.where(known, self.own[at], -1)[which]
-        return np.where(known, self.counts[at], -1)[which], np.where(own >= 0, own, np.where(words == END, 0, CLASSES - ENDINGS + tails))
+        count, own, place = (np.where(known, x[at], -1)[which] for x in (self.counts, self.own, self.place))
+        return count, np.where(own >= 0, own, shared), place
+
+
+class Members:
+    """Embeddings of the words within shared classes: each shifts its word's chance by the word before.
+
+    What describes the word before stays fixed, so that tasks learn towards the same optimum and can be averaged.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, near: np.ndarray, flat: np.ndarray | None = None):
+        self.tails, self.counts, self.rest = vocabulary.member_tails, vocabulary.member_counts, vocabulary.rest
+        scale = np.sqrt((near**2).sum(1, keepdims=True)) + 1e-6
+        self.before = np.concatenate([near / scale, np.ones((len(near), 1), np.float32)], axis=1).astype(np.float32)
+        self.words = np.zeros((self.tails.size, WIDTH + 1), np.float32) if flat is None else flat.astype(np.float32)
+        self.past = np.full(self.tails.size, 1e-2, np.float32)
+        self.seen = np.zeros(self.tails.size, np.int64)
+        self.ends = np.concatenate([[0], np.cumsum(self.counts)])
+        self.starts = np.searchsorted(self.tails, np.arange(ENDINGS + 1))
+
+    def learn(self, near: np.ndarray, place: np.ndarray, rng: np.random.Generator, rate: float = 0.3) -> None:
+        """One pass of noise-contrastive steps: each word against others of its class, drawn by frequency."""
+        known = np.flatnonzero(place >= 0)
+        for i in range(0, known.size, WORD_TOKENS):
+            at = known[i : i + WORD_TOKENS]
+            true, before = place[at], self.before[near[at]]
+            low, high = (self.ends[self.starts[self.tails[true] + k]] for k in (0, 1))
+            drawn = low + (rng.random((WORD_NOISE, at.size)) * (high - low)).astype(np.int64)
+            words = np.concatenate([true, np.searchsorted(self.ends, drawn.ravel(), "right") - 1])
+            before = np.tile(before, (WORD_NOISE + 1, 1))
+            chance = 1 / (1 + WORD_NOISE * np.exp(-np.einsum("ij,ij->i", before, self.words[words])))
+            chance[: at.size] -= 1
+            order = np.argsort(words, kind="stable")
+            first = np.flatnonzero(np.append(True, np.diff(words[order]) > 0))
+            slope = np.add.reduceat((before * chance[:, None])[order], first)
+            rows = words[order[first]]
+            self.past[rows] += (slope**2).mean(1)
+            self.words[rows] -= rate * slope / np.sqrt(self.past[rows])[:, None]
+            self.seen += np.bincount(true, minlength=self.seen.size)
+
+    def sums(self) -> np.ndarray:
+        """Log of the normalising sum of each shared class after each context class."""
+        out = np.tile(self.rest, (len(self.before), 1))
+        some = np.flatnonzero(np.diff(self.starts))
+        for i in range(0, len(self.before), 16) if some.size else ():
+            weights = np.exp(self.before[i : i + 16] @ self.words.T) * (self.counts + SMOOTH)
+            out[i : i + 16, some] += np.add.reduceat(weights, self.starts[some], axis=1)
+        return np.log10(out)
 
 
 def contexts(classes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -154,9 +211,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     counts = known.mapInArrow(_counted, "word long, tail long, n long").groupBy("word").agg(F.first("tail").alias("tail"), F.sum("n").alias("n"))
     counts = staged(counts, "word-counts")
     vocabulary = Vocabulary(counts)
-    frequent = counts.orderBy(F.desc("n"), "word").limit(CLASSES).collect()
-    vocabulary.settle({r["word"]: (r["tail"], r["n"]) for r in frequent})
-    scores = _trained(known, vocabulary).tables()
+    model, members = _trained(known, vocabulary)
+    scores = (*model.tables(), members.before, members.words, members.sums())
 
     text = F.coalesce("text", F.lit(""))
     parts = docs.select("doc_id", F.xxhash64(text).alias("print"), text.alias("text")).mapInArrow(lambda b: _scored(b, vocabulary, scores), SCORES)
@@ -195,60 +251,73 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch("word long, tail long, n long", words.view(np.int64), tails, n)
 
 
-def _trained(known: DataFrame, vocabulary: Vocabulary) -> Model:
+def _trained(known: DataFrame, vocabulary: Vocabulary) -> tuple[Model, Members]:
     """A first model from a few texts, then the average of one pass per task over all of them."""
-    def classes(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def classes(column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
         for block in blocks(column):
             words, tails, at = tokens(block)
-            _, own = vocabulary.look_up(words, tails)
-            yield *contexts(own, at), own
+            _, own, place = vocabulary.look_up(words, tails)
+            yield *contexts(own, at), own, place
 
-    first = known.orderBy(F.xxhash64("text")).limit(FIRST_TEXTS).toArrow()["text"].combine_chunks()
+    # Only texts of bounded length go to the driver; the pass over all texts follows in any case.
+    first = known.where(F.length("text") <= FIRST_CHARS).orderBy(F.xxhash64("text")).limit(FIRST_TEXTS).toArrow()["text"].combine_chunks()
     first = first.chunk(0) if isinstance(first, pa.ChunkedArray) and first.num_chunks else first
     start = Model(vocabulary.frequency)
-    if not len(first):
-        return start
-    sample = [np.concatenate(x) for x in zip(*classes(first), strict=True)]
-    rng = np.random.default_rng(8)
-    for rate in (0.1, 0.05, 0.03):
-        start.learn(*sample, rng, rate)
-    flat = start.flat
+    if len(first):
+        *sample, _ = [np.concatenate(x) for x in zip(*classes(first), strict=True)]
+        rng = np.random.default_rng(8)
+        for rate in (0.1, 0.05, 0.03):
+            start.learn(*sample, rng, rate)
+    flat, before = start.flat, start.near.copy()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, seen = Model(vocabulary.frequency, flat.copy()), 0
+        model, members, seen = Model(vocabulary.frequency, flat.copy()), Members(vocabulary, before), 0
         rng = np.random.default_rng(9)
         for rows in batches:
-            for far, near, own in classes(rows["text"]):
+            for far, near, own, place in classes(rows["text"]):
                 model.learn(far, near, own, rng, 0.02)
+                members.learn(near, place, rng)
                 seen += own.size
         if seen:
-            yield batch("part long, seen long, flat binary", [int(mix(np.array([seen], np.uint64))[0] % U(AVERAGES))], [seen], [model.flat.tobytes()])
-
-    def average(rows: pa.Table, at: np.ndarray) -> Iterator[pa.RecordBatch]:
-        seen = rows["seen"].to_numpy()
-        for i, j in zip(at[:-1], at[1:], strict=True):
-            total = sum(n * np.frombuffer(x.as_buffer(), np.float32) for n, x in zip(seen[i:j].astype(float), rows["flat"][i:j], strict=True))
-            yield batch("seen long, flat binary", [int(seen[i:j].sum())], [(total / seen[i:j].sum()).astype(np.float32).tobytes()])
-
-    parts = in_groups(known.mapInArrow(run, "part long, seen long, flat binary"), ["part"], average, "seen long, flat binary").collect()
-    total = sum(r["seen"] for r in parts)
-    return Model(vocabulary.frequency, sum(np.frombuffer(r["flat"], np.float32) * (r["seen"] / total) for r in parts))
+            met = np.flatnonzero(members.seen)
+            yield _parameters(np.arange(CLASSES), np.full(CLASSES, seen), np.concatenate([model.far, model.near, model.out, model.bias[:, None]], axis=1))
+            yield _parameters(CLASSES + met, members.seen[met], members.words[met])
+
+    # Rows of parameters are added up wherever they meet, so no task holds the models of others.
+    trained = known.mapInArrow(run, PARAMETERS)
+    total = trained.groupBy("row").agg(F.sum("seen").alias("seen"), *[F.sum(F.get("values", F.lit(i)) * F.col("seen")).alias(f"v{i}") for i in range(3 * WIDTH + 1)]).toArrow()
+    if not total.num_rows:
+        return start, Members(vocabulary, before)
+    row, seen = total["row"].to_numpy(), total["seen"].to_numpy()
+    values = np.stack([pa.compute.fill_null(total[f"v{i}"], 0).to_numpy() / seen for i in range(3 * WIDTH + 1)], axis=1)
+    tables = np.zeros((CLASSES, 3 * WIDTH + 1))
+    tables[row[row < CLASSES]] = values[row < CLASSES]
+    words = np.zeros((vocabulary.member_tails.size, WIDTH + 1))
+    words[row[row >= CLASSES] - CLASSES] = values[row >= CLASSES, : WIDTH + 1]
+    flat = np.concatenate([tables[:, i * WIDTH : (i + 1) * WIDTH].ravel() for i in range(3)] + [tables[:, -1]])
+    return Model(vocabulary.frequency, flat), Members(vocabulary, before, words)
+
+
+def _parameters(rows: np.ndarray, seen: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    at = np.arange(len(rows) + 1) * values.shape[1]
+    return batch(PARAMETERS, rows, seen, lists(values.astype(np.float32).ravel(), at))
 
 
 def _scored(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, scores: tuple[np.ndarray, ...]) -> Iterator[pa.RecordBatch]:
     """A row per text with all that the head decides, and a row per text and word of the tail for its count."""
-    far_scores, near_scores, sums = scores
-    mass = np.log10(vocabulary.mass)
+    far_scores, near_scores, sums, before, own_words, shares = scores
     for rows in batches:
         for block in blocks(rows["text"]):
             words, tails, at = tokens(block)
-            count, own = vocabulary.look_up(words, tails)
+            count, own, place = vocabulary.look_up(words, tails)
             far, near = contexts(own, at)
             logs = (far_scores[far, own] + near_scores[near, own] - sums[far, near]) / np.log(10)
             shared = own >= CLASSES - ENDINGS
             head = count >= 0
             counted = np.log10(np.where(head, count, 1) + SMOOTH) * head
-            model = logs + shared * (counted - mass[np.where(shared, own - CLASSES + ENDINGS, 0)])
+            model = logs + shared * (counted - shares[near, np.where(shared, own - CLASSES + ENDINGS, 0)])
+            member = np.flatnonzero(place >= 0)
+            model[member] += np.einsum("ij,ij->i", before[near[member]], own_words[place[member]]) / np.log(10)
             total = lambda x: np.add.reduceat(x, at[:-1])
             row = np.repeat(np.arange(block.rows), np.diff(at))
             rest = np.flatnonzero(~head)

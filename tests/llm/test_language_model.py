@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from spikesift.llm import language_model
 from spikesift.llm.language_model import Model, document_scores, score_texts
+from spikesift.llm.text import blocks
 from tests.llm.test_dedup import LOWER, corpus
 
 
@@ -36,6 +39,29 @@ def test_probabilities_sum_to_one():
     assert np.allclose(np.exp(far[3] + near[5] - sums[3, 5]).sum(), 1, atol=1e-4)
 
 
+def test_all_words_after_a_context_sum_to_one(spark, monkeypatch):
+    """Every word of the training texts, and an unknown one of each class, after one and the same two words."""
+    monkeypatch.setattr(language_model, "OWN_COUNT", 8)
+    r = random.Random(3)
+    # Made-up texts in which a word's number tells much about the next one's.
+    texts = [" ".join(f"w{(k * 7 + r.randrange(3)) % 900}" for k in range(i, i + r.randrange(40))) for i in range(500)] + ["x1 x2 x3"]
+    known = spark.createDataFrame([(t,) for t in texts], "text string")
+    counts = known.mapInArrow(language_model._counted, "word long, tail long, n long").groupBy("word").agg(F.first("tail").alias("tail"), F.sum("n").alias("n"))
+    vocabulary = language_model.Vocabulary(counts)
+    model, members = language_model._trained(known, vocabulary)
+    far, near, sums = model.tables()
+    words = sorted({w for t in texts for w in re.findall(r"[^\x20\x09-\x0D]+", t.translate(LOWER))})
+    hashes, tails, _ = language_model.tokens(next(blocks(pa.array([" ".join(words)]))))
+    count, own, place = vocabulary.look_up(hashes, tails)
+    assert (place >= 0).sum() > 50 and np.abs(members.words).max() > 0.1
+    shared = own - language_model.CLASSES + language_model.ENDINGS
+    for a, b in ((own[50], own[90]), (0, 0)):
+        chance = np.exp(far[a] + near[b] - sums[a, b])
+        within = (count + 0.1) * np.exp(np.where(place >= 0, members.words[place] @ members.before[b], 0)) / 10 ** members.sums()[b, np.maximum(shared, 0)]
+        unknown = chance[-language_model.ENDINGS :] * 0.1 / 10 ** members.sums()[b]
+        assert abs((chance[own] * np.where(shared >= 0, within, 1)).sum() + unknown.sum() - 1) < 1e-3
+
+
 def test_held_out_texts_gain_over_word_counts(spark):
     out = document_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")).where("held_out")
     r = out.agg(F.sum("score") / F.sum("n_tokens"), F.sum("base_score") / F.sum("n_tokens")).first()
