@@ -9,11 +9,13 @@ Every job reads its table as a file stream and handles each micro-batch in ``for
 * Results are then brought up to date:
   - Latest-wins point ingest needs no state at all. The newest point per key is a maximum, so each
     batch writes its own deduplicated points and the store is read as the maximum over the segments.
-  - Verdicts that depend on a whole series (the cascade's statistics cover the full history; a late
-    reading changes its neighbours' lags) are recomputed over the logged history. Log and result are
-    kept in parts by a hash of the detector, and only the parts that received rows are read and
-    written. Each batch publishes a new version that points to older ones for all other parts, so
-    readers never see a half-written version.
+  - Verdicts that depend on neighbours only, such as rises and gaps, are recomputed for the days that received
+    readings. Log and result are in parts by day, and an index of each detector's last reading of every day
+    stands for all days that are not read.
+  - Verdicts that depend on a whole series, as the cascade's statistics do, are recomputed over the logged
+    history. Log and result are then in parts by a hash of the detector.
+  Only the parts that a batch changes are read and written. Each batch publishes a new version that points to
+  older ones for all other parts, so readers never see a half-written version.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,24 +101,29 @@ def part_of(key: Column) -> Column:
     return F.pmod(F.xxhash64(key.cast("string")), F.lit(PARTS)).cast("int")
 
 
-def _write_parts(rows: DataFrame, key: Column, path: str) -> list[int]:
-    """Writes rows in parts by detector, a busy part in several files; returns the parts that have rows."""
-    dealt = rows.withColumn(PART, part_of(key)).hint("rebalance", F.col(PART))
+def day_of(time: str) -> Column:
+    """The day of a time as stored, counted from 1970-01-01."""
+    return F.unix_date(F.to_date(time))
+
+
+def _write_parts(rows: DataFrame, part: Column, path: str) -> list[int]:
+    """Writes rows in parts, a busy part in several files; returns the parts that have rows."""
+    dealt = rows.withColumn(PART, part).hint("rebalance", F.col(PART))
     dealt.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PART).parquet(path)
     fs, p = _fs(rows.sparkSession, path)
     return [int(name[len(PART) + 1 :]) for st in fs.listStatus(p) if (name := st.getPath().getName()).startswith(f"{PART}=")]
 
 
 class PartedResult(VersionedResult):
-    """A versioned result in parts by detector.
+    """A versioned result in parts, by a hash of the detector unless ``part`` says otherwise.
 
     A version holds the parts that its batch touched. Its marker names, for every part with rows, the
     version where they are, so a batch copies nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str = "detector_id"):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, part: Column | None = None):
         super().__init__(spark, root, schema)
-        self.key = key
+        self.part = part_of(F.col("detector_id")) if part is None else part
 
     def parts(self, below: int | None = None) -> dict[int, int]:
         """The version with the current rows of each part."""
@@ -141,7 +148,7 @@ class PartedResult(VersionedResult):
     def replace(self, n: int, touched: list[int], rows: DataFrame) -> None:
         """Publishes version ``n``, with ``rows`` in place of all that the ``touched`` parts held."""
         held = {k: v for k, v in self.parts(below=n).items() if k not in touched}
-        written = _write_parts(rows.select(*self.schema.fieldNames()), F.col(self.key), self.version_path(n))
+        written = _write_parts(rows.select(*self.schema.fieldNames()), self.part, self.version_path(n))
         fs, p = _fs(self.spark, f"{self.version_path(n)}/{self.MARKER}")
         stream = fs.create(p, True)
         stream.write(bytearray(json.dumps(held | dict.fromkeys(written, n)), "utf-8"))
@@ -149,14 +156,14 @@ class PartedResult(VersionedResult):
 
 
 class PartedLog:
-    """Everything a stream received, a segment per micro-batch, in parts by detector."""
+    """Everything a stream received, a segment per micro-batch, in parts."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: Column):
-        self.spark, self.root, self.schema, self.key = spark, root, schema, key
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, part: Column):
+        self.spark, self.root, self.schema, self.part = spark, root, schema, part
 
     def add(self, batch: DataFrame, batch_id: int) -> list[int]:
         """Logs a micro-batch, in place of an earlier attempt at it; returns the parts it touches."""
-        return _write_parts(batch, self.key, f"{self.root}/batch-{batch_id:012d}")
+        return _write_parts(batch, self.part, f"{self.root}/batch-{batch_id:012d}")
 
     def history(self, parts: list[int]) -> DataFrame:
         """All rows so far of some parts."""
@@ -181,8 +188,8 @@ class RecomputeAffected:
     ):
         root = root.rstrip("/")
         self.compute = compute
-        self.log = PartedLog(spark, f"{root}/log", input_schema, F.col(key))
-        self.result = PartedResult(spark, f"{root}/result", result_schema, key)
+        self.log = PartedLog(spark, f"{root}/log", input_schema, part_of(F.col(key)))
+        self.result = PartedResult(spark, f"{root}/result", result_schema, part_of(F.col(key)))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         touched = self.log.add(batch, batch_id)
@@ -190,6 +197,39 @@ class RecomputeAffected:
             self.result.replace(batch_id, touched, self.compute(self.log.history(touched)))
 
 
+class RecomputeNear:
+    """foreachBatch handler for results in which a row depends on itself and the reading before it.
+
+    ``time`` names the result's column with the time of the row. A batch changes the days that it has readings of and,
+    where such a day's last reading may be new, the first row of the detector's next day with readings. Those
+    days are recomputed; of all others only the index of last readings is read, one row per detector and day.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compute: Callable[[DataFrame], DataFrame], result_schema: T.StructType, time: str):
+        root = root.rstrip("/")
+        self.compute, self.time = compute, time
+        self.log = PartedLog(spark, f"{root}/log", TRAFFIC_SCHEMA, day_of("starttime"))
+        self.last = PartedResult(spark, f"{root}/last-readings", TRAFFIC_SCHEMA, day_of("starttime"))
+        self.result = PartedResult(spark, f"{root}/result", result_schema, day_of(time))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.where(F.col("starttime").isNotNull() & F.col("detector_id").isNotNull())
+        touched = self.log.add(batch, batch_id)
+        if not touched:
+            return
+        latest = F.max(F.struct("starttime", "loaded_at", "count"))
+        last = self.log.history(touched).groupBy("detector_id", day_of("starttime")).agg(latest.alias("_r"))
+        self.last.replace(batch_id, touched, last.select("detector_id", "_r.*"))
+        index = self.last.read(below=batch_id + 1).withColumn("_day", day_of("starttime"))
+
+        new = batch.select("detector_id", day_of("starttime").alias("_day")).distinct().withColumn("_new", F.lit(True))
+        after = F.lag("_new").over(Window.partitionBy("detector_id").orderBy("_day"))
+        following = index.join(new, ["detector_id", "_day"], "left").withColumn("_after", after).where("_after").select("_day").distinct()
+        days = sorted({*touched, *(r["_day"] for r in following.collect())})
+        rows = self.log.history(days).unionByName(index.where(~F.col("_day").isin(days)).drop("_day"))
+        self.result.replace(batch_id, days, self.compute(rows).where(day_of(self.time).isin(days)))
+
+
 def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
     """Processes everything available now, batch by batch, then stops; restarts resume from ``checkpoint``."""
     q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -207,14 +247,21 @@ def stream_recompute(spark: SparkSession, folder: str, work: str, compute: Calla
     return handler.result.read()
 
 
+def stream_near(spark: SparkSession, folder: str, work: str, compute: Callable[[DataFrame], DataFrame], time: str) -> DataFrame:
+    """As ``stream_recompute``, for results in which a row depends on itself and the reading before it."""
+    handler = RecomputeNear(spark, work, compute, _schema_of(spark, compute, TRAFFIC_SCHEMA), time)
+    run_to_end(table_stream(spark, folder, "traffic", TRAFFIC_SCHEMA), handler, f"{work}/checkpoint")
+    return handler.result.read()
+
+
 def stream_rise_detection(spark: SparkSession, folder: str, work: str, threshold: int = 5) -> DataFrame:
     """Rise alerts kept right as readings arrive; a late reading corrects its own and its successor's."""
-    return stream_recompute(spark, folder, work, lambda r: detect.detect_rise(r, threshold))
+    return stream_near(spark, folder, work, lambda r: detect.detect_rise(r, threshold), "starttime")
 
 
 def stream_gap_alerts(spark: SparkSession, folder: str, work: str) -> DataFrame:
     """Outage alerts kept right as readings arrive; a late reading splits or closes an earlier outage."""
-    return stream_recompute(spark, folder, work, reports.outage_intervals)
+    return stream_near(spark, folder, work, reports.outage_intervals, "gap_end")
 
 
 def stream_cascade_detection(spark: SparkSession, folder: str, work: str) -> DataFrame:
@@ -317,7 +364,7 @@ class SignedUpsert:
 
     def __init__(self, spark: SparkSession, root: str, stored: DataFrame):
         root = root.rstrip("/")
-        self.log = PartedLog(spark, f"{root}/log", SENSOR_POINTS_SCHEMA, F.col("tags").getItem("detector_id"))
+        self.log = PartedLog(spark, f"{root}/log", SENSOR_POINTS_SCHEMA, part_of(F.col("tags").getItem("detector_id")))
         self.result = PartedResult(spark, f"{root}/anomaly_points", ANOMALY_POINTS_SCHEMA)
         if self.result.current() is None:
             self.result.replace(0, [], stored)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import time
 
 import pytest
@@ -59,6 +60,30 @@ def test_micro_batch_writes_only_its_own_parts(spark):
     assert handler.result.read().where("detector_id != 3").count() == detect.detect_rise(r.where("detector_id != 3")).count()
 
 
+@pytest.mark.parametrize(("compute", "at"), [(detect.detect_rise, "starttime"), (reports.outage_intervals, "gap_end")])
+def test_daily_imports_recompute_only_their_days(spark, compute, at):
+    day, rnd = dt.timedelta(days=1), random.Random(8)
+    rows = [(d, T0 + day * k + dt.timedelta(minutes=rnd.randrange(1440)), rnd.randrange(40), LOADED) for d in range(1, 5) for k in range(12) if (d + k) % 4 for _ in range(6)]
+    late = [(1, T0 + day * 4 + dt.timedelta(hours=23, minutes=59), 90, LOADED), (2, T0 - day, 5, LOADED), (1, T0 + day * 4, None, LOADED)]
+    table = lambda x: spark.createDataFrame(x, TRAFFIC_SCHEMA)
+    schema = compute(table(rows)).schema
+    handler = continuous.RecomputeNear(spark, fresh_dir(spark, "test-near"), compute, schema, at)
+    first, last = ([r for r in rows if (r[1] < T0 + day * 10) == early] for early in (True, False))
+    seen = []
+    for n, batch_rows in enumerate([first, last, last, late]):
+        before = handler.result.parts()
+        # The third batch is the second again, as after a stop before its checkpoint.
+        handler(table(batch_rows), min(n, 1) if n < 3 else 2)
+        after = handler.result.parts()
+        seen.append({k for k in after if after[k] != before.get(k)})
+        so_far = {0: first, 1: rows, 2: rows, 3: rows + late}[n]
+        assert rows_of(handler.result.read()) == rows_of(compute(table(so_far)).select(*schema.fieldNames()))
+    start = (T0 - dt.datetime(1970, 1, 1)).days
+    assert seen[1] <= {start + 10, start + 11} and seen[2] == set()
+    # A late reading changes its own day and its detector's next one with readings.
+    assert seen[3] <= {start - 1, start, start + 1, start + 4, start + 5, start + 6}
+
+
 def test_replayed_upsert_gives_the_same_result(spark):
     points = [("traffic", {"detector_id": "7"}, T0 + dt.timedelta(seconds=90 * i), (50 if i == 30 else i % 2, None), LOADED) for i in range(60)]
     points = spark.createDataFrame(points, SENSOR_POINTS_SCHEMA)
