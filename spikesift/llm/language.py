@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikesift.llm.classify import Adagrad, Sparse, fold, learn_from, steps
-from spikesift.llm.tables import corpus_table, wider
+from spikesift.llm.tables import corpus_table, wider, with_others
 from spikesift.llm.text import Block, U, blocks
 
 SUBWORD = 3
@@ -91,12 +91,10 @@ def identify_language(docs: DataFrame, labelled: DataFrame, sample_rows: int = S
     """
     labels, texts, _ = learn_from(labelled.where("lang IS NOT NULL").select("doc_id", F.col("lang").alias("label")), labelled, sample_rows, counted)
     model = LanguageModel(labels, texts) if len(labels) else None
-    docs = docs.drop("lang_pred", "score", "certain")
-    given = docs.withColumn("_letter", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            has_letter = rows["_letter"].to_numpy(zero_copy_only=False)
+            has_letter = rows["letter"].to_numpy(zero_copy_only=False)
             for block in blocks(rows["text"]):
                 has = has_letter[block.first : block.first + block.rows] & (model is not None)
                 p = model.predict(block) if model else np.zeros((block.rows, 1))
@@ -105,7 +103,11 @@ def identify_language(docs: DataFrame, labelled: DataFrame, sample_rows: int = S
                 more = [pa.array(names.astype(object), pa.string()), pa.array(np.where(has, best, 0.0)), pa.array(has & (best >= (model.least if model else 1)))]
                 yield pa.RecordBatch.from_arrays([*rows.slice(block.first, block.rows).columns[:-1], *more], names=[*rows.schema.names[:-1], "lang_pred", "score", "certain"])
 
-    return given.mapInArrow(run, wider(docs, "lang_pred string, score double, certain boolean"))
+    def judged(own: DataFrame) -> DataFrame:
+        letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letter")
+        return own.select("*", letter).mapInArrow(run, wider(own, "lang_pred string, score double, certain boolean"))
+
+    return with_others(docs.drop("lang_pred", "score", "certain"), ["text"], judged)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

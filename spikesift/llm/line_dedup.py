@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikesift.llm.tables import batch, corpus_table, in_groups, wider
+from spikesift.llm.tables import batch, corpus_table, in_groups, wider, with_others
 from spikesift.llm.text import Block, U, blocks, mix, row_of
 from spikesift.session import staged
 
@@ -83,7 +83,10 @@ def dedup_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -> Data
     unchanged and doesn't count as a holder. Rows that repeat a doc_id count as further documents, but the
     largest id keeps the line in all its rows.
     """
-    docs = docs.drop("n_lines", "n_dropped")
+    return with_others(docs.drop("n_lines", "n_dropped"), ["doc_id", "text"], lambda own: _deduped(own, min_docs, min_chars))
+
+
+def _deduped(docs: DataFrame, min_docs: int, min_chars: int) -> DataFrame:
     held = docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(lambda batches: _held(batches, min_chars), "a long, b long, doc_id long")
     shared = staged(held.groupBy("a", "b").agg(F.count("*").alias("n"), F.max("doc_id").alias("last")).where("n > 1"), "shared-lines")
     total = held.agg(F.count("*")).first()[0]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikesift.llm.graph import in_blocks
-from spikesift.llm.tables import batch, corpus_table, in_groups, packed, wider
+from spikesift.llm.tables import batch, corpus_table, in_groups, packed, wider, with_others
 from spikesift.llm.text import Block, U, blocks, mix
 from spikesift.session import staged
 
@@ -132,7 +132,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     ``n_bytes``, ``n_removed`` and ``n_spans`` (runs removed); columns of those names are replaced. A null text
     counts as empty. Rows that repeat a doc_id don't remove from one another; rows without one are left whole.
     """
-    docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
+    return with_others(docs.drop("kept", "n_bytes", "n_removed", "n_spans"), ["doc_id", "text"], _without_repeats)
+
+
+def _without_repeats(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", F.xxhash64(text).alias("print"), text.alias("text")).where("doc_id IS NOT NULL")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

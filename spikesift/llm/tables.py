@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -15,6 +16,17 @@ def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def with_others(docs: DataFrame, own: list[str], f: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``f`` on the columns ``own`` of ``docs``, with all others in one column, so that their names can't clash with its own.
+
+    Returns the columns of ``docs`` that ``f`` leaves, in their order, and then those that it adds.
+    """
+    others = [c for c in docs.columns if c not in own]
+    out = f(docs.select(*own, (F.struct(*others) if others else F.lit(0)).alias("others")))
+    kept = [F.col("others")[c].alias(c) if c in others else F.col(c) for c in docs.columns if c in others or c in out.columns]
+    return out.select(*kept, *[c for c in out.columns if c not in (*own, "others")])
+
+
 def in_groups(df: DataFrame, keys: list[str], f: Callable[[pa.Table, np.ndarray], Iterator[pa.RecordBatch]], schema: str, order: list[str] | None = None) -> DataFrame:
     """Runs ``f(rows, offsets)`` on batches of whole groups: rows with equal ``keys`` come together.
 

@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pytest
 
+from spikesift.llm.language import identify_language
 from spikesift.llm.line_dedup import dedup_lines
 from spikesift.llm.near_dups import near_duplicates
 from spikesift.llm.passages import remove_repeated_passages
@@ -138,6 +139,20 @@ def test_empty_tables_and_rows_without_id(spark, operator):
         assert {r.doc_id for r in out if r.kept} == {None, 1}
 
 
+CLASHING = ["_id", "_drop", "_letter", "_text", "_print", "others", "letter", "a", "n"]
+
+
+@pytest.mark.parametrize("operator", [dedup_lines, remove_repeated_passages, lambda d: identify_language(d, d.selectExpr("doc_id", "text", "'en' AS lang"))], ids=["lines", "passages", "language"])
+def test_further_columns_may_have_any_name(spark, operator):
+    rows = [(i, f"{'a line that many documents have in common ' * 2}\n{i}") for i in range(8)]
+    plain = spark.createDataFrame(rows, "doc_id long, text string")
+    more = plain.selectExpr(*[f"doc_id AS {c}" for c in CLASHING[:5]], "*", *[f"doc_id AS {c}" for c in CLASHING[5:]])
+    out, want = operator(more), operator(plain)
+    assert [c for c in out.columns if c not in CLASHING] == want.columns
+    assert sorted(map(str, out.select(*want.columns).collect())) == sorted(map(str, want.collect()))
+    assert all(r[c] == r.doc_id for r in out.collect() for c in CLASHING)
+
+
 def without_repeats(rows) -> dict[int, tuple[int, int, int, bytes]]:
     first: dict[bytes, int] = {}
     for i, t in sorted(rows):
