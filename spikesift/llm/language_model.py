@@ -34,9 +34,9 @@ HEAD_WORDS = 1 << 18
 FLUSH_WORDS = 1 << 21
 FIRST_TEXTS = 400
 FIRST_CHARS = 20_000
-OWN_COUNT = 20
+OWN_COUNT = 50
 NOISE = 64
-WORD_NOISE = 3
+WORD_NOISE = 2
 STEP_TOKENS = 1024
 WORD_TOKENS = 8192
 SMOOTH = 0.1
@@ -53,6 +53,12 @@ def tokens(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words, np.insert(tail.astype(np.int64), at[1:], 0), at + np.arange(at.size)
 
 
+def row_sums(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """Adds up the values that go to each of n rows."""
+    width = values.shape[1]
+    return np.bincount((rows[:, None] * width + np.arange(width)).ravel(), values.ravel(), n * width).reshape(n, width)
+
+
 class Model:
     """Two context tables, one output table and biases, in one flat array of parameters."""
 
@@ -79,12 +85,10 @@ class Model:
             false = 1 / (1 + np.exp(-(context @ self.out[noise].T + self.bias[noise] - level[noise])))
             pull = true[:, None] * self.out[w] + false @ self.out[noise]
             grads = [np.zeros_like(p) for p in (self.far, self.near, self.out, self.bias)]
-            np.add.at(grads[0], a, pull)
-            np.add.at(grads[1], b, pull)
-            np.add.at(grads[2], w, true[:, None] * context)
-            np.add.at(grads[2], noise, false.T @ context)
-            np.add.at(grads[3], w, true)
-            np.add.at(grads[3], noise, false.sum(0))
+            grads[0] += row_sums(a, pull, self.n)
+            grads[1] += row_sums(b, pull, self.n)
+            grads[2] += row_sums(np.append(w, noise), np.concatenate([true[:, None] * context, false.T @ context]), self.n)
+            grads[3] += np.bincount(np.append(w, noise), np.append(true, false.sum(0)), self.n)
             for p, g, past in zip((self.far, self.near, self.out, self.bias), grads, self.past, strict=True):
                 past += (g / w.size) ** 2
                 p -= rate * (g / w.size) / np.sqrt(past)
@@ -171,10 +175,8 @@ class Members:
             before = np.tile(before, (WORD_NOISE + 1, 1))
             chance = 1 / (1 + WORD_NOISE * np.exp(-np.einsum("ij,ij->i", before, self.words[words])))
             chance[: at.size] -= 1
-            order = np.argsort(words, kind="stable")
-            first = np.flatnonzero(np.append(True, np.diff(words[order]) > 0))
-            slope = np.add.reduceat((before * chance[:, None])[order], first)
-            rows = words[order[first]]
+            rows, which = np.unique(words, return_inverse=True)
+            slope = row_sums(which, before * chance[:, None], rows.size)
             self.past[rows] += (slope**2).mean(1)
             self.words[rows] -= rate * slope / np.sqrt(self.past[rows])[:, None]
             self.seen += np.bincount(true, minlength=self.seen.size)
@@ -284,16 +286,22 @@ def _trained(known: DataFrame, vocabulary: Vocabulary) -> tuple[Model, Members]:
             yield _parameters(CLASSES + met, members.seen[met], members.words[met])
 
     # Rows of parameters are added up wherever they meet, so no task holds the models of others.
-    trained = known.mapInArrow(run, PARAMETERS)
-    total = trained.groupBy("row").agg(F.sum("seen").alias("seen"), *[F.sum(F.get("values", F.lit(i)) * F.col("seen")).alias(f"v{i}") for i in range(3 * WIDTH + 1)]).toArrow()
-    if not total.num_rows:
+    width = 3 * WIDTH + 1
+    mean = lambda i: (F.sum(F.get("values", F.lit(i)) * F.col("seen")) / F.sum("seen")).cast("float").alias(f"v{i}")
+    total = staged(known.mapInArrow(run, PARAMETERS).groupBy("row").agg(*map(mean, range(width))), "language-model")
+    if total.isEmpty():
         return start, Members(vocabulary, before)
-    row, seen = total["row"].to_numpy(), total["seen"].to_numpy()
-    values = np.stack([pa.compute.fill_null(total[f"v{i}"], 0).to_numpy() / seen for i in range(3 * WIDTH + 1)], axis=1)
+
+    def fetched(rows: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+        found = rows.select("row", *[f"v{i}" for i in range(width)]).toArrow()
+        return found["row"].to_numpy(), np.stack([found[f"v{i}"].to_numpy() for i in range(width)], axis=1)
+
+    row, values = fetched(total.where(F.col("row") < CLASSES), width)
     tables = np.zeros((CLASSES, 3 * WIDTH + 1))
-    tables[row[row < CLASSES]] = values[row < CLASSES]
-    words = np.zeros((vocabulary.member_tails.size, WIDTH + 1))
-    words[row[row >= CLASSES] - CLASSES] = values[row >= CLASSES, : WIDTH + 1]
+    tables[row] = values
+    row, values = fetched(total.where(F.col("row") >= CLASSES), WIDTH + 1)
+    words = np.zeros((vocabulary.member_tails.size, WIDTH + 1), np.float32)
+    words[row - CLASSES] = values
     flat = np.concatenate([tables[:, i * WIDTH : (i + 1) * WIDTH].ravel() for i in range(3)] + [tables[:, -1]])
     return Model(vocabulary.frequency, flat), Members(vocabulary, before, words)
 
