@@ -138,3 +138,24 @@ def interval_words(us) -> Column:
 def text_or_empty(c) -> Column:
     """A value as text, with NULL as the empty string (never the word 'null')."""
     return F.coalesce(col_of(c).cast("string"), F.lit(""))
+
+
+def plain_number(x) -> Column:
+    """A finite DOUBLE as a decimal without exponent, in the fewest digits that read back as the same value."""
+    v = F.abs(col_of(x))
+    # The first of the forms with 1 to 17 digits that reads back the same, such as 8.81e+01.
+    forms = [F.format_string(f"%.{n}e", v) for n in range(17)]
+    shortest = F.coalesce(*[F.when(f.try_cast("double") == v, f) for f in forms])
+
+    def plain(form: Column) -> Column:
+        digits = F.replace(F.substring_index(form, "e", 1), F.lit("."), F.lit(""))
+        point = F.substring_index(form, "e", -1).cast("int") + 1
+        return (
+            F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+            .when(point >= F.length(digits), F.rpad(digits, point, F.lit("0")))
+            .otherwise(F.concat(F.left(digits, point), F.lit("."), F.substring(digits, point + 1, F.length(digits))))
+        )
+
+    # Going through an array makes Spark find the form once, not for each of its uses.
+    text = F.get(F.transform(F.array(shortest), plain), F.lit(0))
+    return F.when(col_of(x) < 0, F.concat(F.lit("-"), text)).otherwise(text)

@@ -1,6 +1,6 @@
 """Ready-made jobs: each reads the stored tables of one folder and returns its result DataFrame.
 
-A folder holds one Parquet table per name (traffic, traffic_extract, sensor_points,
+A folder holds one Parquet table per name (traffic, burst_traffic, traffic_extract, sensor_points,
 anomaly_points, detected_anomalies, run_ledger). Jobs that write (point stores, result stores,
 CSV exports) put their output in a new folder under the session's shared working folder
 (``spark.checkpoint.dir``) and return what they wrote.
@@ -16,8 +16,8 @@ from spikesift.operators import series, stats
 from spikesift.operators.filters import select_detectors as _select
 from spikesift.plans import batch, detect, recall, reports, stuck
 from spikesift.session import fresh_dir
+from spikesift.sources import line_protocol, network, results
 from spikesift.sources import points as pts
-from spikesift.sources import results
 from spikesift.sources.readings import scan_readings as _scan
 from spikesift.sources.tables import read_table, table_path
 from spikesift.spec import EXTRACT, TRAFFIC
@@ -77,6 +77,11 @@ def reload_results_csv(spark, root):
     return results.reload_results_csv(spark, f"{target}/{results.ANOMALIES}")
 
 
+def export_line_protocol(spark, root):
+    """The collector points as text that a time-series database imports."""
+    return line_protocol.export_line_protocol(read_table(spark, root, "sensor_points"), fresh_dir(spark, "lines"), fresh_dir(spark, "rejected-points"))
+
+
 # -- lags and per-row views ------------------------------------------------------------------
 
 
@@ -227,6 +232,14 @@ def cascade_detection(spark, root):
     return detect.detect_cascade(_traffic(spark, root))
 
 
+def all_sources_detection(spark, root):
+    """The cascade over the whole network: readings, gates and collector points in one clean table."""
+    sources = [_traffic(spark, root), read_table(spark, root, "burst_traffic")]
+    store = results.ResultStore(spark, fresh_dir(spark, "network"))
+    readings = network.store_network(sources, read_table(spark, root, "sensor_points"), store, fresh_dir(spark, "rejected-points"))
+    return detect.detect_cascade(readings).drop("p1", "p2", "p3")
+
+
 def relative_rarity_cascade(spark, root):
     return detect.detect_cascade_relative(_traffic(spark, root))
 

@@ -71,6 +71,7 @@ POINT_STORE_SCHEMA = T.StructType(
 
 SCHEMAS = {
     "traffic": TRAFFIC_SCHEMA,
+    "burst_traffic": TRAFFIC_SCHEMA,
     "traffic_extract": EXTRACT_SCHEMA,
     "sensor_points": SENSOR_POINTS_SCHEMA,
     "anomaly_points": ANOMALY_POINTS_SCHEMA,
