@@ -5,9 +5,10 @@ it, and then the word within its class. The most frequent words are classes of t
 classes by their ending. There, each word that occurs often enough has an embedding of its own, which shifts its
 chance by the word before, so the model grows with the vocabulary; a rarer word's chance follows its count.
 
-Training uses noise-contrastive estimation: true words against words drawn by frequency. A first model from a small
-sample starts one pass per task over the training texts, and Spark averages the tasks' parameters row by row.
-Afterwards matrix products over all context classes give the exact normalising sums of both levels, so
+Training uses noise-contrastive estimation: true words against words drawn by frequency. A first model of the classes
+from a small sample starts one pass per task over the training texts, and Spark averages the tasks' parameters row by
+row. The embeddings within classes need only the counts of which class each word followed: Spark adds these up, and
+each word is then fitted by itself, against the noise words to expect. Afterwards matrix products over all context classes give the exact normalising sums of both levels, so
 scores are log-probabilities.
 
 Counts of the most frequent words travel with the code; those of the long tail are joined by a shuffle.
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikesift.llm.classify import fold
-from spikesift.llm.tables import batch, corpus_table, lists
+from spikesift.llm.tables import batch, corpus_table, in_groups, lists
 from spikesift.llm.text import Block, U, blocks, mix
 from spikesift.session import staged
 
@@ -36,9 +37,11 @@ FIRST_TEXTS = 400
 FIRST_CHARS = 20_000
 OWN_COUNT = 50
 NOISE = 64
-WORD_NOISE = 2
+WORD_NOISE = 8
+WORD_STEPS = 5
+WORD_PENALTY = 1.0
+WORD_BLOCK = 256
 STEP_TOKENS = 1024
-WORD_TOKENS = 8192
 SMOOTH = 0.1
 END = np.uint64(0x5D1B0E4C9A3F7721)
 PARAMETERS = "row long, seen long, values array<float>"
@@ -150,36 +153,14 @@ class Vocabulary:
 class Members:
     """Embeddings of the words within shared classes: each shifts its word's chance by the word before.
 
-    What describes the word before stays fixed, so that tasks learn towards the same optimum and can be averaged.
+    What describes the word before stays fixed, so the embedding of a word doesn't depend on those of others.
     """
 
-    def __init__(self, vocabulary: Vocabulary, near: np.ndarray, flat: np.ndarray | None = None):
-        self.tails, self.counts, self.rest = vocabulary.member_tails, vocabulary.member_counts, vocabulary.rest
-        scale = np.sqrt((near**2).sum(1, keepdims=True)) + 1e-6
-        self.before = np.concatenate([near / scale, np.ones((len(near), 1), np.float32)], axis=1).astype(np.float32)
-        self.words = np.zeros((self.tails.size, WIDTH + 1), np.float32) if flat is None else flat.astype(np.float32)
-        self.past = np.full(self.tails.size, 1e-2, np.float32)
-        self.seen = np.zeros(self.tails.size, np.int64)
-        self.ends = np.concatenate([[0], np.cumsum(self.counts)])
-        self.starts = np.searchsorted(self.tails, np.arange(ENDINGS + 1))
-
-    def learn(self, near: np.ndarray, place: np.ndarray, rng: np.random.Generator, rate: float = 0.3) -> None:
-        """One pass of noise-contrastive steps: each word against others of its class, drawn by frequency."""
-        known = np.flatnonzero(place >= 0)
-        for i in range(0, known.size, WORD_TOKENS):
-            at = known[i : i + WORD_TOKENS]
-            true, before = place[at], self.before[near[at]]
-            low, high = (self.ends[self.starts[self.tails[true] + k]] for k in (0, 1))
-            drawn = low + (rng.random((WORD_NOISE, at.size)) * (high - low)).astype(np.int64)
-            words = np.concatenate([true, np.searchsorted(self.ends, drawn.ravel(), "right") - 1])
-            before = np.tile(before, (WORD_NOISE + 1, 1))
-            chance = 1 / (1 + WORD_NOISE * np.exp(-np.einsum("ij,ij->i", before, self.words[words])))
-            chance[: at.size] -= 1
-            rows, which = np.unique(words, return_inverse=True)
-            slope = row_sums(which, before * chance[:, None], rows.size)
-            self.past[rows] += (slope**2).mean(1)
-            self.words[rows] -= rate * slope / np.sqrt(self.past[rows])[:, None]
-            self.seen += np.bincount(true, minlength=self.seen.size)
+    def __init__(self, vocabulary: Vocabulary, near: np.ndarray, words: np.ndarray | None = None):
+        self.counts, self.rest = vocabulary.member_counts, vocabulary.rest
+        self.before = context_rows(near)
+        self.words = np.zeros((self.counts.size, WIDTH + 1), np.float32) if words is None else words
+        self.starts = np.searchsorted(vocabulary.member_tails, np.arange(ENDINGS + 1))
 
     def sums(self) -> np.ndarray:
         """Log of the normalising sum of each shared class after each context class."""
@@ -191,6 +172,32 @@ class Members:
         return np.log10(out)
 
 
+def context_rows(near: np.ndarray) -> np.ndarray:
+    """What describes each class as the one before a word: its embedding at length one, and a constant."""
+    scale = np.sqrt((near**2).sum(1, keepdims=True)) + 1e-6
+    return np.concatenate([near / scale, np.ones((len(near), 1), np.float32)], axis=1).astype(np.float32)
+
+
+def fit_words(true: np.ndarray, noise: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Embeddings of words from how often each followed every context class, and how often chance would put it there.
+
+    Newton steps on the noise-contrastive objective, in which noise words count by their expected number instead
+    of being drawn. The penalty keeps the embeddings of rare words short.
+    """
+    width = before.shape[1]
+    words = np.zeros((len(true), width), np.float32)
+    squares = (before[:, :, None] * before[:, None, :]).reshape(len(before), -1)
+    both = true + WORD_NOISE * noise
+    for _ in range(WORD_STEPS):
+        chance = 1 / (1 + WORD_NOISE * np.exp(-(words @ before.T)))
+        slope = (true - both * chance) @ before - WORD_PENALTY * words
+        bend = ((both * chance * (1 - chance)) @ squares).reshape(-1, width, width) + WORD_PENALTY * np.eye(width, dtype=np.float32)
+        step = np.linalg.solve(bend, slope[:, :, None])[:, :, 0]
+        # Far from the optimum, a whole step could lead past it.
+        words += step * np.minimum(1, 3 / (np.sqrt((step**2).sum(1, keepdims=True)) + 1e-6))
+    return words
+
+
 def contexts(classes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The classes two and one tokens before each; before a text there are only ends."""
     near, far = np.zeros_like(classes), np.zeros_like(classes)
@@ -213,7 +220,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     counts = known.mapInArrow(_counted, "word long, tail long, n long").groupBy("word").agg(F.first("tail").alias("tail"), F.sum("n").alias("n"))
     counts = staged(counts, "word-counts")
     vocabulary = Vocabulary(counts)
-    model, members = _trained(known, vocabulary)
+    model, near = _trained(known, vocabulary)
+    members = _fitted(known, vocabulary, near)
     scores = (*model.tables(), members.before, members.words, members.sums())
 
     text = F.coalesce("text", F.lit(""))
@@ -253,57 +261,112 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch("word long, tail long, n long", words.view(np.int64), tails, n)
 
 
-def _trained(known: DataFrame, vocabulary: Vocabulary) -> tuple[Model, Members]:
-    """A first model from a few texts, then the average of one pass per task over all of them."""
+def _trained(known: DataFrame, vocabulary: Vocabulary) -> tuple[Model, np.ndarray]:
+    """A first model from a few texts, then the average of one pass per task over all of them.
+
+    Also returns the first model's embeddings of the class before a word.
+    """
     def classes(column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
         for block in blocks(column):
             words, tails, at = tokens(block)
-            _, own, place = vocabulary.look_up(words, tails)
-            yield *contexts(own, at), own, place
+            _, own, _ = vocabulary.look_up(words, tails)
+            yield *contexts(own, at), own
 
     # Only texts of bounded length go to the driver; the pass over all texts follows in any case.
     first = known.where(F.length("text") <= FIRST_CHARS).orderBy(F.xxhash64("text")).limit(FIRST_TEXTS).toArrow()["text"].combine_chunks()
     first = first.chunk(0) if isinstance(first, pa.ChunkedArray) and first.num_chunks else first
     start = Model(vocabulary.frequency)
     if len(first):
-        *sample, _ = [np.concatenate(x) for x in zip(*classes(first), strict=True)]
+        sample = [np.concatenate(x) for x in zip(*classes(first), strict=True)]
         rng = np.random.default_rng(8)
         for rate in (0.1, 0.05, 0.03):
             start.learn(*sample, rng, rate)
-    flat, before = start.flat, start.near.copy()
+    flat = start.flat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, members, seen = Model(vocabulary.frequency, flat.copy()), Members(vocabulary, before), 0
+        model, seen = Model(vocabulary.frequency, flat.copy()), 0
         rng = np.random.default_rng(9)
         for rows in batches:
-            for far, near, own, place in classes(rows["text"]):
+            for far, near, own in classes(rows["text"]):
                 model.learn(far, near, own, rng, 0.02)
-                members.learn(near, place, rng)
                 seen += own.size
         if seen:
-            met = np.flatnonzero(members.seen)
             yield _parameters(np.arange(CLASSES), np.full(CLASSES, seen), np.concatenate([model.far, model.near, model.out, model.bias[:, None]], axis=1))
-            yield _parameters(CLASSES + met, members.seen[met], members.words[met])
 
     # Rows of parameters are added up wherever they meet, so no task holds the models of others.
     width = 3 * WIDTH + 1
     mean = lambda i: (F.sum(F.get("values", F.lit(i)) * F.col("seen")) / F.sum("seen")).cast("float").alias(f"v{i}")
-    total = staged(known.mapInArrow(run, PARAMETERS).groupBy("row").agg(*map(mean, range(width))), "language-model")
-    if total.isEmpty():
-        return start, Members(vocabulary, before)
-
-    def fetched(rows: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-        found = rows.select("row", *[f"v{i}" for i in range(width)]).toArrow()
-        return found["row"].to_numpy(), np.stack([found[f"v{i}"].to_numpy() for i in range(width)], axis=1)
-
-    row, values = fetched(total.where(F.col("row") < CLASSES), width)
-    tables = np.zeros((CLASSES, 3 * WIDTH + 1))
+    row, values = _fetched(known.mapInArrow(run, PARAMETERS).groupBy("row").agg(*map(mean, range(width))), width)
+    if not row.size:
+        return start, start.near
+    tables = np.zeros((CLASSES, width))
     tables[row] = values
-    row, values = fetched(total.where(F.col("row") >= CLASSES), WIDTH + 1)
-    words = np.zeros((vocabulary.member_tails.size, WIDTH + 1), np.float32)
-    words[row - CLASSES] = values
     flat = np.concatenate([tables[:, i * WIDTH : (i + 1) * WIDTH].ravel() for i in range(3)] + [tables[:, -1]])
-    return Model(vocabulary.frequency, flat), Members(vocabulary, before, words)
+    return Model(vocabulary.frequency, flat), start.near
+
+
+def _fetched(rows: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers and the values v0, v1, ... of a table of parameters."""
+    found = rows.select("row", *[f"v{i}" for i in range(width)]).toArrow()
+    return found["row"].to_numpy(), np.stack([found[f"v{i}"].to_numpy() for i in range(width)], axis=1)
+
+
+def _fitted(known: DataFrame, vocabulary: Vocabulary, near: np.ndarray) -> Members:
+    """The words within shared classes, each fitted to the classes that it followed in the training texts."""
+    tails, size = vocabulary.member_tails, vocabulary.member_tails.size
+    if not size:
+        return Members(vocabulary, near)
+    pairs = known.mapInArrow(lambda b: _followed(b, vocabulary), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    pairs = staged(pairs.select(F.expr(f"pair div {CLASSES}").alias("word"), F.expr(f"pair % {CLASSES}").alias("before"), "n"), "word-contexts")
+    # The totals of a class are counted like a word, numbered after the real ones.
+    found = pairs.where(F.col("word") >= size).toArrow()
+    totals = np.zeros((ENDINGS, CLASSES), np.float32)
+    totals[found["word"].to_numpy() - size, found["before"].to_numpy()] = found["n"].to_numpy()
+    share = (vocabulary.member_counts / np.bincount(tails, vocabulary.member_counts, ENDINGS)[tails]).astype(np.float32)
+    before = context_rows(near)
+
+    def fit(rows: pa.Table, at: np.ndarray) -> Iterator[pa.RecordBatch]:
+        word, after, n = (rows[c].to_numpy() for c in ("word", "before", "n"))
+        for i, j in zip(at[:-1], at[1:], strict=True):
+            some, which = np.unique(word[i:j], return_inverse=True)
+            true = np.zeros((some.size, CLASSES), np.float32)
+            true[which, after[i:j]] = n[i:j]
+            values = fit_words(true, share[some, None] * totals[tails[some]], before)
+            yield pa.RecordBatch.from_arrays([pa.array(some), *map(pa.array, np.ascontiguousarray(values.T))], names=["row", *names])
+
+    names = [f"v{i}" for i in range(WIDTH + 1)]
+    blocks_of_words = pairs.where(F.col("word") < size).withColumn("block", F.expr(f"word div {WORD_BLOCK}"))
+    row, values = _fetched(staged(in_groups(blocks_of_words, ["block"], fit, "row long, " + ", ".join(f"{v} float" for v in names)), "word-embeddings"), WIDTH + 1)
+    words = np.zeros((size, WIDTH + 1), np.float32)
+    words[row] = values
+    return Members(vocabulary, near, words)
+
+
+def _followed(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """How often each word of a shared class, and each such class, followed every context class in a task's texts."""
+    size = vocabulary.member_tails.size
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        pairs, n = (np.concatenate(x) for x in zip(*held, strict=True))
+        unique, which = np.unique(pairs, return_inverse=True)
+        return unique, np.bincount(which, n, unique.size).astype(np.int64)
+
+    for rows in batches:
+        for block in blocks(rows["text"]):
+            words, tails, at = tokens(block)
+            _, own, place = vocabulary.look_up(words, tails)
+            _, near = contexts(own, at)
+            member = np.flatnonzero(place >= 0)
+            word, before = place[member], near[member]
+            held.append(np.unique(np.concatenate([word, size + vocabulary.member_tails[word]]) * CLASSES + np.tile(before, 2), return_counts=True))
+            if len(held) >= 16:
+                held = [merged()]
+                if held[0][0].size > FLUSH_WORDS:
+                    yield batch("pair long, n long", *held[0])
+                    held = []
+    if held:
+        yield batch("pair long, n long", *merged())
 
 
 def _parameters(rows: np.ndarray, seen: np.ndarray, values: np.ndarray) -> pa.RecordBatch:

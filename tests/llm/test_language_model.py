@@ -48,7 +48,8 @@ def test_all_words_after_a_context_sum_to_one(spark, monkeypatch):
     known = spark.createDataFrame([(t,) for t in texts], "text string")
     counts = known.mapInArrow(language_model._counted, "word long, tail long, n long").groupBy("word").agg(F.first("tail").alias("tail"), F.sum("n").alias("n"))
     vocabulary = language_model.Vocabulary(counts)
-    model, members = language_model._trained(known, vocabulary)
+    model, near = language_model._trained(known, vocabulary)
+    members = language_model._fitted(known, vocabulary, near)
     far, near, sums = model.tables()
     words = sorted({w for t in texts for w in re.findall(r"[^\x20\x09-\x0D]+", t.translate(LOWER))})
     hashes, tails, _ = language_model.tokens(next(blocks(pa.array([" ".join(words)]))))
@@ -72,3 +73,24 @@ def test_empty_tables(spark):
     schema = "doc_id long, text string"
     assert score_texts(spark.createDataFrame([], schema), F.lit(True)).count() == 0
     assert score_texts(spark.createDataFrame([(1, None), (2, "a b")], schema), F.lit(False)).where("train_tokens = 0").count() == 2
+
+
+def test_words_are_fitted_to_the_optimum():
+    """Also a word that always follows one class, one that never does and one without any count."""
+    rng = np.random.default_rng(1)
+    before = language_model.context_rows(rng.normal(size=(40, 24)).astype(np.float32))
+    true = rng.poisson(3, (6, 40)).astype(np.float32)
+    true[3], true[4], true[5] = 0, 0, 0
+    true[4, 7] = 500
+    noise = rng.uniform(1, 5, (6, 40)).astype(np.float32)
+    words = language_model.fit_words(true, noise, before)
+
+    def objective(w):
+        odds = language_model.WORD_NOISE * np.exp(-(w @ before.T.astype(float)))
+        gain = -true * np.log1p(odds) - language_model.WORD_NOISE * noise * np.log1p(1 / odds)
+        return gain.sum(1) - language_model.WORD_PENALTY * (w**2).sum(1) / 2
+
+    best = objective(words.astype(float))
+    assert (best > objective(np.zeros_like(words, dtype=float))).all()
+    for _ in range(200):
+        assert (objective(words + rng.normal(0, 0.3, words.shape)) < best).all()
