@@ -52,14 +52,19 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """A stored table read as a file stream with its declared schema, oldest files first.
 
+    All files that have arrived since the last run make one micro-batch, so a backlog costs one recomputation of what it
+    touches and not one per file. ``files_per_batch`` sets a limit, for results that follow a backlog file by file.
+
     The table is ``<folder>/<name>.parquet``: either one file, streamed from the folder with a
     file-name filter, or a folder of part files (one per import), streamed as it grows.
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).option("latestFirst", "false")
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     fs, p = _fs(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
@@ -240,33 +245,33 @@ def _schema_of(spark: SparkSession, fn: Callable[[DataFrame], DataFrame], input_
     return fn(spark.createDataFrame([], input_schema)).schema
 
 
-def stream_recompute(spark: SparkSession, folder: str, work: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def stream_recompute(spark: SparkSession, folder: str, work: str, compute: Callable[[DataFrame], DataFrame], files_per_batch: int | None = None) -> DataFrame:
     """Streams the traffic table of ``folder`` through ``compute`` (keyed by detector); returns the current result."""
     handler = RecomputeAffected(spark, work, TRAFFIC_SCHEMA, compute, _schema_of(spark, compute, TRAFFIC_SCHEMA))
-    run_to_end(table_stream(spark, folder, "traffic", TRAFFIC_SCHEMA), handler, f"{work}/checkpoint")
+    run_to_end(table_stream(spark, folder, "traffic", TRAFFIC_SCHEMA, files_per_batch), handler, f"{work}/checkpoint")
     return handler.result.read()
 
 
-def stream_near(spark: SparkSession, folder: str, work: str, compute: Callable[[DataFrame], DataFrame], time: str) -> DataFrame:
+def stream_near(spark: SparkSession, folder: str, work: str, compute: Callable[[DataFrame], DataFrame], time: str, files_per_batch: int | None = None) -> DataFrame:
     """As ``stream_recompute``, for results in which a row depends on itself and the reading before it."""
     handler = RecomputeNear(spark, work, compute, _schema_of(spark, compute, TRAFFIC_SCHEMA), time)
-    run_to_end(table_stream(spark, folder, "traffic", TRAFFIC_SCHEMA), handler, f"{work}/checkpoint")
+    run_to_end(table_stream(spark, folder, "traffic", TRAFFIC_SCHEMA, files_per_batch), handler, f"{work}/checkpoint")
     return handler.result.read()
 
 
-def stream_rise_detection(spark: SparkSession, folder: str, work: str, threshold: int = 5) -> DataFrame:
+def stream_rise_detection(spark: SparkSession, folder: str, work: str, threshold: int = 5, files_per_batch: int | None = 1) -> DataFrame:
     """Rise alerts kept right as readings arrive; a late reading corrects its own and its successor's."""
-    return stream_near(spark, folder, work, lambda r: detect.detect_rise(r, threshold), "starttime")
+    return stream_near(spark, folder, work, lambda r: detect.detect_rise(r, threshold), "starttime", files_per_batch)
 
 
-def stream_gap_alerts(spark: SparkSession, folder: str, work: str) -> DataFrame:
+def stream_gap_alerts(spark: SparkSession, folder: str, work: str, files_per_batch: int | None = 1) -> DataFrame:
     """Outage alerts kept right as readings arrive; a late reading splits or closes an earlier outage."""
-    return stream_near(spark, folder, work, reports.outage_intervals, "gap_end")
+    return stream_near(spark, folder, work, reports.outage_intervals, "gap_end", files_per_batch)
 
 
-def stream_cascade_detection(spark: SparkSession, folder: str, work: str) -> DataFrame:
+def stream_cascade_detection(spark: SparkSession, folder: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """Cascade findings kept current; a detector with new readings is recomputed over its whole history."""
-    return stream_recompute(spark, folder, work, detect.detect_cascade)
+    return stream_recompute(spark, folder, work, detect.detect_cascade, files_per_batch)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -377,9 +382,9 @@ class SignedUpsert:
             self.result.replace(batch_id + 1, touched, pts.upsert_points(stored, fresh))
 
 
-def stream_signed_detection_upsert(spark: SparkSession, folder: str, work: str) -> DataFrame:
+def stream_signed_detection_upsert(spark: SparkSession, folder: str, work: str, files_per_batch: int | None = 1) -> DataFrame:
     """Signed-change detection on arriving points, upserted batch by batch into the anomaly points."""
     stored = spark.read.schema(ANOMALY_POINTS_SCHEMA).parquet(f"{folder.rstrip('/')}/anomaly_points.parquet")
     handler = SignedUpsert(spark, work, stored)
-    run_to_end(table_stream(spark, folder, "sensor_points", SENSOR_POINTS_SCHEMA), handler, f"{work}/checkpoint")
+    run_to_end(table_stream(spark, folder, "sensor_points", SENSOR_POINTS_SCHEMA, files_per_batch), handler, f"{work}/checkpoint")
     return handler.result.read()

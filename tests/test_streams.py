@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ def same(a, b):
     return sorted(map(repr, a.collect())) == sorted(map(repr, b.select(*a.columns).collect()))
 
 
+def segments(work):
+    """How many micro-batches a stream has logged."""
+    return sum(name.startswith("batch-") for name in os.listdir(f"{work}/log"))
+
+
 @pytest.fixture(scope="module")
 def imports(spark, sf001):
     """A folder whose traffic table is one file per import day, oldest first, late rows included."""
@@ -42,6 +49,26 @@ def test_stream_rise_and_gaps_match_batch(spark, imports):
     assert same(continuous.stream_gap_alerts(spark, folder, fresh_dir(spark, "test-stream")), reports.outage_intervals(t))
 
 
+def test_results_follow_a_backlog_in_steps(spark, imports):
+    folder, t = imports
+    work = fresh_dir(spark, "test-stream")
+    assert same(continuous.stream_cascade_detection(spark, folder, work, files_per_batch=3), detect.detect_cascade(t))
+    assert segments(work) > 1
+    assert same(continuous.stream_rise_detection(spark, folder, fresh_dir(spark, "test-stream"), files_per_batch=3), detect.detect_rise(t))
+    assert same(continuous.stream_gap_alerts(spark, folder, fresh_dir(spark, "test-stream"), files_per_batch=3), reports.outage_intervals(t))
+
+
+def test_a_backlog_is_recomputed_once(spark, sf001, imports):
+    folder, _ = imports
+    points = fresh_dir(spark, "test-points")
+    read_table(spark, sf001, "sensor_points").repartition(5).write.parquet(f"{points}/sensor_points.parquet")
+    read_table(spark, sf001, "anomaly_points").write.parquet(f"{points}/anomaly_points.parquet")
+    for stream, source in ((continuous.stream_cascade_detection, folder),):
+        work = fresh_dir(spark, "test-stream")
+        stream(spark, source, work)
+        assert segments(work) == 1, stream.__name__
+
+
 def test_stream_restart_from_checkpoint(spark, sf001):
     t = select_detectors(read_table(spark, sf001, "traffic"), ids=[1, 133])
     folder = fresh_dir(spark, "test-restart")
