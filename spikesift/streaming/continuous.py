@@ -264,7 +264,7 @@ def stream_rise_detection(spark: SparkSession, folder: str, work: str, threshold
     return stream_near(spark, folder, work, lambda r: detect.detect_rise(r, threshold), "starttime", files_per_batch)
 
 
-def stream_gap_alerts(spark: SparkSession, folder: str, work: str, files_per_batch: int | None = 1) -> DataFrame:
+def stream_gap_alerts(spark: SparkSession, folder: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """Outage alerts kept right as readings arrive; a late reading splits or closes an earlier outage."""
     return stream_near(spark, folder, work, reports.outage_intervals, "gap_end", files_per_batch)
 
