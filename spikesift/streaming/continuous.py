@@ -259,7 +259,7 @@ def stream_near(spark: SparkSession, folder: str, work: str, compute: Callable[[
     return handler.result.read()
 
 
-def stream_rise_detection(spark: SparkSession, folder: str, work: str, threshold: int = 5, files_per_batch: int | None = 1) -> DataFrame:
+def stream_rise_detection(spark: SparkSession, folder: str, work: str, threshold: int = 5, files_per_batch: int | None = None) -> DataFrame:
     """Rise alerts kept right as readings arrive; a late reading corrects its own and its successor's."""
     return stream_near(spark, folder, work, lambda r: detect.detect_rise(r, threshold), "starttime", files_per_batch)
 
