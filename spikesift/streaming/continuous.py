@@ -382,7 +382,7 @@ class SignedUpsert:
             self.result.replace(batch_id + 1, touched, pts.upsert_points(stored, fresh))
 
 
-def stream_signed_detection_upsert(spark: SparkSession, folder: str, work: str, files_per_batch: int | None = 1) -> DataFrame:
+def stream_signed_detection_upsert(spark: SparkSession, folder: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """Signed-change detection on arriving points, upserted batch by batch into the anomaly points."""
     stored = spark.read.schema(ANOMALY_POINTS_SCHEMA).parquet(f"{folder.rstrip('/')}/anomaly_points.parquet")
     handler = SignedUpsert(spark, work, stored)

@@ -63,7 +63,7 @@ def test_a_backlog_is_recomputed_once(spark, sf001, imports):
     points = fresh_dir(spark, "test-points")
     read_table(spark, sf001, "sensor_points").repartition(5).write.parquet(f"{points}/sensor_points.parquet")
     read_table(spark, sf001, "anomaly_points").write.parquet(f"{points}/anomaly_points.parquet")
-    for stream, source in ((continuous.stream_cascade_detection, folder), (continuous.stream_gap_alerts, folder), (continuous.stream_rise_detection, folder),):
+    for stream, source in ((continuous.stream_cascade_detection, folder), (continuous.stream_gap_alerts, folder), (continuous.stream_rise_detection, folder), (continuous.stream_signed_detection_upsert, points)):
         work = fresh_dir(spark, "test-stream")
         stream(spark, source, work)
         assert segments(work) == 1, stream.__name__
