@@ -160,6 +160,17 @@ def _hash_by_bucket(df: DataFrame, spec: SeriesSpec) -> DataFrame:
     return df.repartition(*spec.key, BUCKET)
 
 
+def in_buckets(df: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """The rows that belong to a series, with their bucket and partitioned by (key, bucket)."""
+    # Rows without a key or time belong to no series. Stating this at the base, for the bucket too,
+    # keeps every branch that starts here identical: joins on (key, bucket) add no inferred filter to one
+    # branch only, so Spark reuses the one shuffle of the readings.
+    placed = F.col(spec.time).isNotNull()
+    for k in spec.key:
+        placed = placed & F.col(k).isNotNull()
+    return _hash_by_bucket(with_bucket(df.where(placed), spec).where(F.col(BUCKET).isNotNull()), spec)
+
+
 def latest_per_time(df: DataFrame, spec: SeriesSpec, tiebreak: tuple[str, ...]) -> DataFrame:
     """One row per key and time: the greatest by ``tiebreak`` then value (NULL below any number).
 
@@ -192,14 +203,7 @@ def lag_series(
     key = list(spec.key)
     value_type = df.schema[spec.value].dataType
     src = df.where(F.col(spec.value).isNotNull()) if drop_null_values else df
-    # Rows without a key or time belong to no series. Stating this at the base, for the bucket too,
-    # keeps every branch below identical: joins on (key, bucket) add no inferred filter to one
-    # branch only, so Spark reuses the one shuffle of the readings.
-    placed = F.col(spec.time).isNotNull()
-    for k in key:
-        placed = placed & F.col(k).isNotNull()
-    bucketed = with_bucket(src.where(placed), spec).where(F.col(BUCKET).isNotNull())
-    b = _hash_by_bucket(bucketed, spec)
+    b = in_buckets(src, spec)
     if dedupe_by is not None:
         b = latest_per_time(b, spec, dedupe_by)
         order = [F.col(spec.time).asc()]
