@@ -394,14 +394,14 @@ def unusual_hours(readings: DataFrame, k: float = 1.5, spec: SeriesSpec = TRAFFI
     other series that are off in the same way in that hour, as they are after a closure or a holiday.
     """
     key = list(spec.key)
-    valid = dedupe_readings(readings, spec).where((F.col(spec.value) >= 0) & (F.col(spec.value) != 32767))
-    hours = valid.groupBy(*key, clock_hour(spec.time).alias("hour")).agg(F.avg(spec.value).alias("mean_count"))
-    hours = hours.withColumns({"_of_day": F.hour("hour"), "_weekend": F.weekday("hour") >= 5})
-    usual = [*key, "_of_day", "_weekend"]
-    quartiles = hours.groupBy(*usual).agg(F.percentile("mean_count", [0.25, 0.75]).alias("_q"))
-    rows = hours.join(quartiles, usual).withColumns({"q1": F.col("_q")[0], "q3": F.col("_q")[1]})
+    # All readings of an hour are in one partition from the start, which serves both groupings.
+    placed = readings.withColumn("hour", clock_hour(spec.time)).repartition(*key, "hour")
+    latest = placed.groupBy(*key, "hour", spec.time).agg(F.max(F.struct("loaded_at", spec.value))[spec.value].alias(spec.value))
+    valid = latest.where((F.col(spec.value) >= 0) & (F.col(spec.value) != 32767))
+    hours = valid.groupBy(*key, "hour").agg(F.avg(spec.value).alias("mean_count")).dropna(subset=[*key, "hour"])
+    usual = Window.partitionBy(*key, F.hour("hour"), F.weekday("hour") >= 5)
+    rows = hours.withColumn("_q", F.percentile("mean_count", [0.25, 0.75]).over(usual)).withColumns({"q1": F.col("_q")[0], "q3": F.col("_q")[1]})
     reach = F.lit(k) * (F.col("q3") - F.col("q1")) + F.lit(1e-9)
     kind = F.when(F.col("mean_count") > F.col("q3") + reach, "high").when(F.col("mean_count") < F.col("q1") - reach, "low")
     off = rows.withColumn("kind", kind).where(F.col("kind").isNotNull()).select(*key, "hour", "kind", "mean_count", "q1", "q3")
-    together = off.groupBy("hour", "kind").agg((F.count(F.lit(1)) - 1).alias("n_others"))
-    return off.join(together, ["hour", "kind"]).select(*off.columns, "n_others")
+    return off.withColumn("n_others", F.count(F.lit(1)).over(Window.partitionBy("hour", "kind")) - 1)

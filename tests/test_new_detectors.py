@@ -109,7 +109,7 @@ def test_unusual_hours(spark):
     assert got == Counter([(1, 28, "high", 90.0, 1), (2, 28, "high", 90.0, 1), (1, 35, "low", 0.0, 0)])
 
 
-@pytest.mark.parametrize("report", [stuck.stuck_counter_runs])
+@pytest.mark.parametrize("report", [stuck.stuck_counter_runs, reports.unusual_hours])
 def test_readings_are_gone_through_once(spark, report):
     plan = report(readings(spark, {1: [1, 2, 3]}))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Scan ExistingRDD") == 1
