@@ -5,6 +5,9 @@ being that of its nearest pivot. By the triangle inequality a vector can only ha
 cell if it lies close to the border between the two, and then it is copied there as a guest. Between two cells
 guests go one way only. After that every cell is joined by itself, and each link is found in one cell and
 counted for both its ends.
+
+In many dimensions most vectors lie close to most borders, and each further pivot adds copies. There are few pivots for that
+reason. Large cells are compared strip by strip, so that a task needs memory for a cell and not for all its pairs.
 """
 
 from __future__ import annotations
@@ -21,8 +24,12 @@ from spikesift.llm.tables import batch, corpus_table, in_groups, packed
 from spikesift.session import staged
 
 CELL_ROWS = 1000
-MOST_PIVOTS = 512
-BLOCK_ROWS = 2000
+MOST_PIVOTS = 8
+# A cell is cut into blocks beyond this many vectors, or fewer if they have more components than BLOCK_VALUES allows.
+BLOCK_ROWS = 32_000
+BLOCK_VALUES = 1 << 21
+# Pairs that are compared at once.
+STRIP_PAIRS = 1 << 22
 FOUND = "a long, b long, n long"
 
 
@@ -42,11 +49,12 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     equal = staged(good.groupBy("s", "t").agg(F.min("vec_id").alias("item"), F.count("*").alias("copies")), "equal-vectors")
     items = equal.join(good.select(F.col("vec_id").alias("item"), "s", "t", "embedding", "label"), ["item", "s", "t"]).dropDuplicates(["item", "s", "t"])
 
-    pivots = good.orderBy("s", "t").limit(min(MOST_PIVOTS, 1 + good.count() // CELL_ROWS)).select("embedding").collect()
+    size = good.agg(F.count("*").alias("rows"), F.max(F.size("embedding")).alias("width")).first()
+    pivots = good.orderBy("s", "t").limit(min(MOST_PIVOTS, 1 + size["rows"] // CELL_ROWS)).select("embedding").collect()
     centres = [np.array(r["embedding"]) for r in pivots]
     reach = float(np.sqrt(max(0.0, 2 - 2 * cosine))) + 1e-9
     dealt = items.select("item", "copies", F.xxhash64("label", F.size("embedding")).alias("kind"), "embedding").mapInArrow(lambda b: _cells(b, centres, reach), "item long, copies long, cell long, home long, vector binary")
-    cut = in_blocks(dealt, "cell", "item", BLOCK_ROWS, tell=True)
+    cut = in_blocks(dealt, "cell", "item", max(2, min(BLOCK_ROWS, BLOCK_VALUES // (size["width"] or 1))), tell=True)
     found = staged(in_groups(cut, ["cell", "part"], lambda rows, at: _links(rows, at, cosine), FOUND), "vector-links")
 
     counts = found.where("a = b").groupBy(F.col("a").alias("item")).agg(F.sum("n").alias("others"))
@@ -95,20 +103,23 @@ def _links(rows: pa.Table, at: np.ndarray, cosine: float) -> Iterator[pa.RecordB
     counts = np.zeros(len(ids), np.int64)
     for i, j in zip(at[:-1], at[1:], strict=True):
         x = np.frombuffer(b"".join(v.as_buffer() for v in vectors[i:j]), np.float64).reshape(j - i, -1)
-        mine = np.flatnonzero(home[i:j])
-        linked = x[mine] @ x.T >= cosine
-        linked[np.arange(mine.size), mine] = False
-        if (k := blocks[i]) > 1:
-            # Pairs within a block arise with every other block; they count only beside the next one.
-            low, high = divmod(part[i], k)
-            own = block[i:j]
-            counted = np.where(own[mine] == low, (low + 1) % k == high, (high + 1) % k == low)
-            linked &= (own[mine][:, None] != own) | counted[:, None]
-        counts[i + mine] += linked @ copies[i:j]
-        guest = np.flatnonzero(home[i:j] == 0)
-        counts[i + guest] += copies[i + mine] @ linked[:, guest]
-        a, b = np.nonzero(linked)
-        edges.append(np.array(forest(ids[i + mine[a]], ids[i + b])))
+        own, guest = np.flatnonzero(home[i:j]), np.flatnonzero(home[i:j] == 0)
+        strip = max(1, STRIP_PAIRS // (j - i))
+        for at_once in range(0, own.size, strip):
+            mine = own[at_once : at_once + strip]
+            linked = x[mine] @ x.T >= cosine
+            linked[np.arange(mine.size), mine] = False
+            if (k := blocks[i]) > 1:
+                # Pairs within a block arise with every other block; they count only beside the next one.
+                low, high = divmod(part[i], k)
+                of = block[i:j]
+                counted = np.where(of[mine] == low, (low + 1) % k == high, (high + 1) % k == low)
+                linked &= (of[mine][:, None] != of) | counted[:, None]
+            a, b = np.nonzero(linked)
+            if a.size:
+                counts[i + mine] += linked @ copies[i:j]
+                counts[i + guest] += copies[i + mine] @ linked[:, guest]
+                edges.append(np.array(forest(ids[i + mine[a]], ids[i + b])))
     a, b = forest(*np.concatenate(edges, axis=1))
     some = counts > 0
     yield batch(FOUND, np.append(ids[some], a), np.append(ids[some], b), np.append(counts[some], np.zeros(a.size, np.int64)))

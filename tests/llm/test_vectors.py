@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from spikesift.llm import vectors
+from spikesift.llm.tables import lists
 from spikesift.llm.vectors import near_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, cell string"
@@ -52,6 +54,14 @@ def test_all_links_are_found(spark, monkeypatch, cell, block):
     assert sum(map(len, links.values())) > 200
 
 
+def test_copies_stay_few_in_many_dimensions():
+    x = np.random.default_rng(2).normal(size=(20_000, 64))
+    ids = pa.array(range(len(x)))
+    rows = pa.record_batch({"item": ids, "copies": ids, "kind": ids, "embedding": lists(x.ravel(), np.arange(len(x) + 1) * 64)})
+    pivots = min(vectors.MOST_PIVOTS, 1 + len(x) // vectors.CELL_ROWS)
+    assert sum(b.num_rows for b in vectors._cells(iter([rows]), list(x[:pivots]), 0.2)) < 5 * len(x)
+
+
 def test_empty_table_and_rows_without_id(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
     out = near_vectors(spark.createDataFrame([(None, [1.0], 1, None)] * 2 + [(1, [1.0], 1, None)], SCHEMA)).collect()
