@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,8 +22,11 @@ def micros_between(start, end) -> Column:
     The difference of two times without zone is an interval, which the session's zone doesn't touch;
     ``timestamp_diff`` would move times that daylight saving skips.
     """
-    seconds = (col_of(end) - col_of(start)).cast("interval second").cast("decimal(20,6)")
-    return (seconds * F.lit(1_000_000)).cast("long")
+    length = (col_of(end) - col_of(start)).cast("interval second")
+    seconds = length.cast("long")
+    # Whole seconds and their rest, made a million times as long, stay 64-bit numbers; one decimal number would be slow.
+    rest = (length - seconds * F.lit(timedelta(seconds=1))) * F.lit(1_000_000)
+    return seconds * F.lit(1_000_000) + rest.cast("interval second").cast("long")
 
 
 def epoch_us(ts) -> Column:
@@ -106,6 +111,15 @@ def trend_r2(p1, p2, p3) -> Column:
     return F.try_divide(3.0 * (c - a) * (c - a), 2.0 * d)
 
 
+def computed_here(value) -> Column:
+    """The same value, computed where the column is added and nowhere below.
+
+    Spark moves a condition on a plain column below the joins before it and writes the column's whole expression
+    into it, for every row there. It doesn't do so with the elements of a list. Allowed once per select.
+    """
+    return F.explode(F.array(col_of(value)))
+
+
 def time_text(ts, fraction: bool = False) -> Column:
     """yyyy-MM-dd HH:mm:ss of a TIMESTAMP_NTZ, as stored, followed by the six-digit fraction of a second.
 

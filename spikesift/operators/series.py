@@ -114,7 +114,7 @@ def coarse_bucket(spec: SeriesSpec) -> Column:
 
 def bucket_splits(df: DataFrame, spec: SeriesSpec) -> DataFrame:
     """(key, COARSE, PARTS): every fixed-width bucket with more than spec.bucket_rows rows, and the
-    number of equal time slices it is cut into. Expects COARSE on ``df``.
+    number of equal time slices it is cut into.
 
     Rows are counted in a fixed-seed Bernoulli sample sized so that a bucket at the limit has about
     SAMPLE_ROWS sampled rows (an error near 1%); with small limits every row counts. The estimate
@@ -123,7 +123,7 @@ def bucket_splits(df: DataFrame, spec: SeriesSpec) -> DataFrame:
     fraction = min(1.0, SAMPLE_ROWS / spec.bucket_rows)
     rows = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=SAMPLE_SEED)
     n = (F.count(F.lit(1)) / F.lit(fraction)).alias("_n")
-    heavy = rows.groupBy(*spec.key, COARSE).agg(n).where(F.col("_n") > F.lit(spec.bucket_rows))
+    heavy = rows.withColumn(COARSE, coarse_bucket(spec)).groupBy(*spec.key, COARSE).agg(n).where(F.col("_n") > F.lit(spec.bucket_rows))
     parts = F.least(F.ceil(F.col("_n") / F.lit(spec.bucket_rows)), F.lit(SPLIT_BASE - 1)).cast("long")
     return heavy.select(*spec.key, COARSE, parts.alias(PARTS))
 
@@ -139,7 +139,7 @@ def with_bucket(df: DataFrame, spec: SeriesSpec) -> DataFrame:
     plain = (F.col(COARSE) * F.lit(SPLIT_BASE)).cast("long")
     if spec.bucket_rows is None:
         return coarse.withColumn(BUCKET, plain).drop(COARSE)
-    splits = bucket_splits(coarse, spec)
+    splits = bucket_splits(df, spec)
     n_splits = splits.count()
     if n_splits == 0:
         return coarse.withColumn(BUCKET, plain).drop(COARSE)
@@ -162,13 +162,13 @@ def _hash_by_bucket(df: DataFrame, spec: SeriesSpec) -> DataFrame:
 
 def in_buckets(df: DataFrame, spec: SeriesSpec) -> DataFrame:
     """The rows that belong to a series, with their bucket and partitioned by (key, bucket)."""
-    # Rows without a key or time belong to no series. Stating this at the base, for the bucket too,
-    # keeps every branch that starts here identical: joins on (key, bucket) add no inferred filter to one
-    # branch only, so Spark reuses the one shuffle of the readings.
+    # Rows without a key or time belong to no series. Stating this at the base, and that the bucket is never
+    # NULL, keeps every branch that starts here identical: joins on (key, bucket) add no inferred filter to one
+    # branch only, so Spark reuses the one shuffle of the readings. A filter on the bucket would compute it twice.
     placed = F.col(spec.time).isNotNull()
     for k in spec.key:
         placed = placed & F.col(k).isNotNull()
-    return _hash_by_bucket(with_bucket(df.where(placed), spec).where(F.col(BUCKET).isNotNull()), spec)
+    return _hash_by_bucket(with_bucket(df.where(placed), spec).withColumn(BUCKET, F.coalesce(BUCKET, F.lit(0))), spec)
 
 
 def latest_per_time(df: DataFrame, spec: SeriesSpec, tiebreak: tuple[str, ...]) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikesift.functions.columns import float32, trend_r2, widened
+from spikesift.functions.columns import computed_here, float32, trend_r2, widened
 from spikesift.operators.series import Lagged, history_lagged, key_text, lag_series, point_changes
 from spikesift.operators.stats import (
     approx_quartile_fences,
@@ -131,7 +131,8 @@ def cascade_stages_from(lg: Lagged, k: float = 1.5) -> CascadeStages:
 
 def finish_cascade(rare: DataFrame, spec: SeriesSpec, r2_threshold: float, max_gap_us: int, more: tuple[str, ...] = ()) -> DataFrame:
     """Trend test and gap label on the rare above-fence rows, in the cascade's output columns and ``more``."""
-    r2 = trend_r2("p1", "p2", "p3")
+    # Few rows are rare, and the test would slow down the pass over all readings.
+    r2 = computed_here(trend_r2("p1", "p2", "p3"))
     flagged = rare.withColumn("r2", r2).where(F.col("r2") < F.lit(float32(r2_threshold)))
     potential = F.col("elapsed_us") >= F.lit(max_gap_us)
     return flagged.select(
@@ -217,7 +218,7 @@ def detect_trend_breaks(readings: DataFrame, window: int = 10, k: float = 1.5, m
         raise ValueError("a line needs two readings at least")
     key = list(spec.key)
     st = cascade_stages_from(history_lagged(readings, spec, depth=window), k)
-    rows = st.rare(max_frequency).withColumn("expected", expected_by_line([f"p{i}" for i in range(1, window + 1)]))
+    rows = st.rare(max_frequency).withColumn("expected", computed_here(expected_by_line([f"p{i}" for i in range(1, window + 1)])))
     potential = F.col("elapsed_us") >= F.lit(max_gap_us)
     return rows.where(F.abs(F.col(spec.value) - F.col("expected")) > F.col("upper")).select(
         *key, spec.time, F.col("d").alias("diff"), "expected", F.when(potential, F.lit(True)).alias("potential"), F.when(potential, F.col("elapsed_us")).alias("gap_us")

@@ -60,6 +60,14 @@ def test_readings_are_shuffled_once_and_no_python_runs(traffic, name):
     assert not re.search(r"Python|ArrowEval|InPandas", plan)
 
 
+@pytest.mark.parametrize("detector", [detect.detect_cascade, detect.detect_trend_breaks])
+def test_the_pass_over_all_readings_divides_nothing(traffic, detector):
+    # Trend tests are for the few rare changes, and the bucket is computed where it is added.
+    plan = executed_plan(detector(traffic))
+    conditions = [line for line in plan.splitlines() if re.search(r"Join|Filter", line) and "FileScan" not in line]
+    assert conditions and not [line for line in conditions if " / " in line]
+
+
 def test_agreement_shares_one_lag_of_the_raw_readings(traffic):
     plan = executed_plan(reports.detector_agreement(traffic))
     # One lag of the raw readings and one of the point form.
