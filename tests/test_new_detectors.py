@@ -98,6 +98,11 @@ def test_spike_recall_equals_separate_runs(spark):
     assert got["rise", 55][1] == 6
 
 
+def test_spike_recall_sorts_no_series_for_its_detectors(spark):
+    plan = recall.spike_recall(readings(spark, {1: [1, 2, 3]}))._jdf.queryExecution().executedPlan().toString()
+    assert "lag(" not in plan and "FileScan" in plan
+
+
 def test_unusual_hours(spark):
     monday = dt.datetime(2020, 1, 6)
     days = [i for i in range(60)]
