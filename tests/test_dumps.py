@@ -7,9 +7,10 @@ import datetime as dt
 import pytest
 
 from spikesift.session import fresh_dir
-from spikesift.sources.dumps import load_readings_dump
+from spikesift.sources.dumps import load_readings_dump, read_csv_strictly
 from spikesift.sources.readings import scan_readings
 from spikesift.sources.results import READINGS, ResultStore
+from spikesift.sources.tables import TRAFFIC_SCHEMA
 
 SKIPPED = "2020-03-29 02:30:00.000001"  # daylight saving skips this hour in Warsaw
 LINES = ["detector_id,starttime,count,loaded_at", f"7,{SKIPPED},5,2020-04-01 00:00:00.000000", "8,2020-01-01 00:00:00.000000,,2020-04-01 00:00:00.000000"]
@@ -66,3 +67,8 @@ def test_scanned_csv_goes_by_name(spark):
     out = scan_readings(spark, written(spark, LINES, OTHER), fmt="csv", schema=schema, header=True)
     assert sorted((r.detector_id, r["count"]) for r in out.collect()) == [(7, 5), (8, None), (9, -32768)]
     assert out.where("detector_id = 7").first().starttime == dt.datetime(2020, 3, 29, 2, 30, 0, 1)
+
+
+def test_each_value_is_read_once(spark):
+    plan = read_csv_strictly(spark, written(spark, LINES), TRAFFIC_SCHEMA)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("as timestamp_ntz") == 2
