@@ -75,7 +75,7 @@ class Lagged:
         return self.resolve(self.carry.join(per_key, on=self.key, how=how), how=how)
 
     def resolve(self, carry: DataFrame, how: str) -> DataFrame:
-        j = self.windowed.join(carry, on=[*self.key, BUCKET], how=how)
+        j = self.windowed.join(carry, on=[BUCKET, *self.key], how=how)
         rn = F.col(RN)
         c = F.col(CARRY)
         out = {}
@@ -170,7 +170,9 @@ def with_bucket(df: DataFrame, spec: SeriesSpec) -> DataFrame:
 
 
 def _hash_by_bucket(df: DataFrame, spec: SeriesSpec) -> DataFrame:
-    return df.repartition(*spec.key, BUCKET)
+    # The bucket comes first here and in all that follows: sorting compares rows by their first column at little cost, and
+    # there are far more buckets than series in most data. Joins and windows need the same sequence, or they sort again.
+    return df.repartition(BUCKET, *spec.key)
 
 
 def in_buckets(df: DataFrame, spec: SeriesSpec) -> DataFrame:
@@ -192,7 +194,7 @@ def latest_per_time(df: DataFrame, spec: SeriesSpec, tiebreak: tuple[str, ...])
     """
     order = [c for c in tiebreak] + [spec.value]
     best = F.max(F.struct(*[F.col(c) for c in order])).alias("_best")
-    out = df.groupBy(*spec.key, BUCKET, spec.time).agg(best)
+    out = df.groupBy(BUCKET, *spec.key, spec.time).agg(best)
     return out.select(*spec.key, BUCKET, spec.time, *[F.col("_best")[c].alias(c) for c in order])
 
 
@@ -223,7 +225,7 @@ def lag_series(
     else:
         order = spec.order()
 
-    w = Window.partitionBy(*key, BUCKET).orderBy(*order)
+    w = Window.partitionBy(BUCKET, *key).orderBy(*order)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     lags = {f"_l{i}": F.lag(spec.value, i).over(w) for i in range(1, depth + 1)}
     m = b.withColumns({RN: F.row_number().over(w), CNT: F.count(F.lit(1)).over(whole), **lags})

@@ -68,6 +68,13 @@ def test_the_pass_over_all_readings_divides_nothing(traffic, detector):
     assert conditions and not [line for line in conditions if " / " in line]
 
 
+def test_readings_are_sorted_by_bucket_first_and_not_again_for_joins(traffic):
+    plan = executed_plan(detect.detect_cascade_relative(traffic))
+    sorts = [re.findall(r"(\w+)#", order) for order in re.findall(r"Sort \[([^\]]*)\]", plan)]
+    assert {s[0] for s in sorts if "starttime" in s} == {"_bucket"}
+    assert not [s for s in sorts if s[:2] == ["detector_id", "_bucket"] and "_rn" not in s], plan
+
+
 def test_agreement_shares_one_lag_of_the_raw_readings(traffic):
     plan = executed_plan(reports.detector_agreement(traffic))
     # One lag of the raw readings and one of the point form.
