@@ -198,6 +198,17 @@ def latest_per_time(df: DataFrame, spec: SeriesSpec, tiebreak: tuple[str, ...])
     return out.select(*spec.key, BUCKET, spec.time, *[F.col("_best")[c].alias(c) for c in order])
 
 
+def latest_readings_of(lg: Lagged) -> DataFrame:
+    """(key, time, value): the last row of each start time in series order, which is the latest import.
+
+    All rows of one time are in one bucket, so this reads the shuffled rows that the lags come from.
+    """
+    spec = lg.spec
+    following = F.lead(spec.time).over(Window.partitionBy(BUCKET, *spec.key).orderBy(*spec.order()))
+    rows = lg.windowed.select(*spec.key, spec.time, spec.value, following.alias("_next"))
+    return rows.where(F.col("_next").isNull() | (F.col("_next") != F.col(spec.time))).drop("_next")
+
+
 def lag_series(
     df: DataFrame,
     spec: SeriesSpec = TRAFFIC,

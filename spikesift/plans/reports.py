@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spikesift.functions.columns import clock_hour, float32, interval_words, micros_between, text_or_empty, time_text, trend_r2
-from spikesift.operators.series import PREV_TIME, history_lagged, lag_series, point_changes
+from spikesift.operators.series import PREV_TIME, history_lagged, lag_series, latest_readings_of, point_changes
 from spikesift.plans.detect import (
     MINUTE_US,
     cascade_from,
@@ -379,10 +379,17 @@ def hourly_chart_series(readings: DataFrame, spec: SeriesSpec = TRAFFIC) -> Data
     """Per detector and clock hour: readings, vehicles, extreme counts and how many cascade findings there were."""
     hour = clock_hour(spec.time).alias("hour")
     valid = F.when((F.col(spec.value) >= 0) & (F.col(spec.value) != 32767), F.col(spec.value))
-    traffic = dedupe_readings(readings, spec).groupBy(*spec.key, hour).agg(
+    lg = history_lagged(readings, spec)
+    # Rows without a detector or start time belong to no series, but count in the chart.
+    unplaced = F.col(spec.time).isNull()
+    for k in spec.key:
+        unplaced = unplaced | F.col(k).isNull()
+    latest = latest_readings_of(lg)
+    latest = latest.unionByName(dedupe_readings(readings.where(unplaced), spec).select(*latest.columns))
+    traffic = latest.groupBy(*spec.key, hour).agg(
         F.count(F.lit(1)).alias("n_readings"), F.sum(valid).alias("vehicles"), F.min(valid).alias("min_count"), F.max(valid).alias("max_count")
     )
-    found = detect_cascade(readings, spec=spec).groupBy(*spec.key, hour).agg(F.count(F.lit(1)).alias("n_anomalies"))
+    found = cascade_from(lg).groupBy(*spec.key, hour).agg(F.count(F.lit(1)).alias("n_anomalies"))
     return traffic.join(found, [*spec.key, "hour"], "left").fillna(0, ["n_anomalies"])
 
 

@@ -75,6 +75,14 @@ def test_readings_are_sorted_by_bucket_first_and_not_again_for_joins(traffic):
     assert not [s for s in sorts if s[:2] == ["detector_id", "_bucket"] and "_rn" not in s], plan
 
 
+def test_hourly_chart_reads_all_readings_once(traffic):
+    plan = executed_plan(reports.hourly_chart_series(traffic))
+    assert len(lag_shuffles(plan)) == 1
+    # A second read is for readings without a detector or time only.
+    scans = [line for line in plan.splitlines() if re.search(r"FileScan parquet \[[^\]]*count", line)]
+    assert len([line for line in scans if "IsNull(starttime)" not in line]) == 1, plan
+
+
 def test_agreement_shares_one_lag_of_the_raw_readings(traffic):
     plan = executed_plan(reports.detector_agreement(traffic))
     # One lag of the raw readings and one of the point form.
