@@ -22,6 +22,7 @@ from spikesift.operators.stats import (
     rare_values,
     rounded_quartile_fences,
 )
+from spikesift.session import staged
 from spikesift.spec import EXTRACT, POINTS, TRAFFIC, SeriesSpec
 
 MINUTE_US = 60 * 1_000_000
@@ -276,7 +277,9 @@ def detect_cascade_approx(
     key = list(spec.key)
     lg = history_lagged(readings, spec)
     fences = approx_quartile_fences(lg.rows, key, "d", k, accuracy)
-    above = lg.attach(fences.select(*key, "q1", "q3", "upper")).where(F.col("d") > F.col("upper"))
+    above = lg.attach(fences.select(*key, "upper")).where(F.col("d") > F.col("upper"))
+    # The few rows above a fence are kept, as finding them takes a pass over all readings and they are needed twice.
+    above = staged(above.select(*key, spec.time, "d", "elapsed_us", "p1", "p2", "p3"), "above-fence")
     # A fence separates whole values: all rows with a change above it are in ``above``, so their counts are complete.
     freq = histogram(above, key, "d")
     rare = above.join(freq.where(F.col("n") < max_frequency), [*key, "d"])

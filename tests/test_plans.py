@@ -83,6 +83,11 @@ def test_hourly_chart_reads_all_readings_once(traffic):
     assert len([line for line in scans if "IsNull(starttime)" not in line]) == 1, plan
 
 
+def test_approximate_cascade_counts_changes_from_the_rows_it_kept(traffic):
+    plan = executed_plan(detect.detect_cascade_approx(traffic))
+    assert not lag_shuffles(plan), plan
+
+
 def test_agreement_shares_one_lag_of_the_raw_readings(traffic):
     plan = executed_plan(reports.detector_agreement(traffic))
     # One lag of the raw readings and one of the point form.
