@@ -4,11 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from spikesift.operators.series import CLOSES, OPENS, StoredLags, lag_series, stored_lags, with_bucket_lags
 from spikesift.sources.points import point_verdict
 from spikesift.sources.results import READINGS, ResultStore
+from spikesift.sources.tables import TRAFFIC_SCHEMA
+from spikesift.spec import TRAFFIC
 
 SMALLEST, LARGEST = -(2**15), 2**15 - 1
+# How many earlier readings are stored with each reading.
+DEPTH = 3
+HISTORY_SCHEMA = T.StructType(
+    [
+        *TRAFFIC_SCHEMA.fields,
+        *[T.StructField(f"p{i}", T.ShortType()) for i in range(1, DEPTH + 1)],
+        T.StructField("elapsed_us", T.LongType()),
+        T.StructField(OPENS, T.BooleanType()),
+        T.StructField(CLOSES, T.BooleanType()),
+    ]
+)
 
 
 def _detector() -> Column:
@@ -46,10 +61,19 @@ def store_network(readings: list[DataFrame], points: DataFrame, store: ResultSto
 
     Readings of one detector form one series, whatever their source, with one reading per start time. They
     replace the ones before when all are written. Points that are no readings go to the new folder ``rejected``.
+    As the readings are in order when written, each is stored with its history, which ``network_history`` reads.
     """
     rows, quarantine = points_as_readings(points)
     quarantine.write.parquet(rejected)
     for r in readings:
         rows = rows.unionByName(r.select(*rows.columns))
-    store.rewrite(READINGS, latest_readings(rows))
+    series = with_bucket_lags(lag_series(rows, TRAFFIC, DEPTH, prev_time=True, dedupe_by=TRAFFIC.tiebreak))
+    # Readings without a detector or start time are kept as well, though they belong to no series.
+    others = latest_readings(rows.where("detector_id IS NULL OR starttime IS NULL"))
+    store.rewrite(READINGS, series.unionByName(others, allowMissingColumns=True))
     return store.read(READINGS)
+
+
+def network_history(store: ResultStore) -> StoredLags:
+    """The history window of all readings that ``store_network`` wrote, for detectors to go over without sorting them."""
+    return stored_lags(store.read(READINGS, HISTORY_SCHEMA), TRAFFIC, DEPTH)

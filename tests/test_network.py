@@ -11,6 +11,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from spikesift.functions.columns import plain_number
+from spikesift.operators.series import history_window
 from spikesift.session import fresh_dir
 from spikesift.sources import line_protocol, network
 from spikesift.sources.results import ResultStore
@@ -92,3 +93,21 @@ def test_network_readings(spark):
         out = network.store_network(sources, df if times == 1 else df.union(df), store, rejected).collect()
         assert len(out) == 4 and {(r.detector_id, r["count"]) for r in out} == want
     assert sorted(r.reason for r in spark.read.parquet(rejected).collect()) == sorted([why for _, why in bad] * 2)
+
+
+def test_network_history_is_complete_and_read_without_sorting(spark):
+    # Made-up readings: buckets of one, two and many readings, gaps, missing counts, and repeated imports.
+    minutes = [0, 1, 2, 400, 800, 801, *range(1100, 1130), 5000, 9000, 9001]
+    rows = [(d, T0 + dt.timedelta(minutes=m), None if m == 801 else (m * 7 + d) % 50, LOADED) for d in (1, 2) for m in minutes]
+    rows += [(d, t, 99, T0 - dt.timedelta(days=9)) for d, t, _, _ in rows[::3]] + rows[::4]
+    store = ResultStore(spark, fresh_dir(spark, "test-history"))
+    # Rows without a detector or start time stay in the store and out of every series.
+    loose = [(None, T0, 1, LOADED), (1, None, 2, LOADED), (1, None, 3, LATER)]
+    stored = network.store_network([spark.createDataFrame(rows + loose, TRAFFIC_SCHEMA)], points(spark, []), store, fresh_dir(spark, "test-rejected"))
+    kept = stored.where("detector_id IS NOT NULL AND starttime IS NOT NULL")
+    assert (stored.count(), kept.count()) == (2 * len(minutes) + 2, 2 * len(minutes))
+    got = network.network_history(store).rows
+    want = history_window(kept).select(*got.columns)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "Exchange" not in plan
